@@ -133,11 +133,12 @@ def generalized_hurst(
     +Infinity.
     """
     pts = fq.select(*ikeys, *SCALE_KEYS, "q_idx", "fq")
-    pts, p = with_params(pts, params, ["log_base"])
+    pts, p = with_params(pts, params, ["log_base", "intercept"])
     agg = pts.groupBy(*ikeys, "q_idx").agg(
-        *power_law_aggregates(F.col("scale").cast("double"), F.col("fq"), p["log_base"])
+        *power_law_aggregates(F.col("scale").cast("double"), F.col("fq"), p["log_base"]),
+        F.first(p["intercept"]).alias("_icpt"),
     )
-    est = power_law_estimates(F.lit(True))
+    est = power_law_estimates(F.col("_icpt"))
     fits = agg.select(*ikeys, "q_idx", "_n", est["slope"].alias("_h"))
     base, sp = with_params(stats.select(*ikeys, "n", "n_bad"), params, ["scales", "qs"])
     base = base.select(
