@@ -54,3 +54,9 @@ def order_price_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6
     """``n, n_scales, hurst, mse, r2, width`` of order total prices in order-key order."""
     a = analyze(read_table(spark, data_dir, "orders"), [], "o_orderkey", "o_totalprice", DEFAULT_PARAMS)
     return round_doubles(a.out("results").select(*RESULT_COLUMNS), digits)
+
+
+def events_short_scale_analysis(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+    """All event values as one series on the short scale grid 16 .. 128 (fits a thousand events)."""
+    a = events_analysis_plan(read_table(spark, data_dir, "events"), params=AnalysisParams(**SHORT_SCALES))
+    return round_doubles(a.out("results").select(*RESULT_COLUMNS), digits)

@@ -1,0 +1 @@
+SERIES_STATS_SQL = "select 1"
