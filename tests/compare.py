@@ -12,7 +12,8 @@ TABLES = (
     "samples", "series_catalog", "upload_lines", "profile_points", "fluctuation_points",
     "loglog_points", "analysis_requests", "events", "orders",
 )
-TOLERANCE = 1e-6
+# Both sides are rounded to 6 places, so values a hair apart may differ by one unit in the last place.
+TOLERANCE = 2e-6
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
