@@ -71,3 +71,16 @@ def round_doubles(df: DataFrame, digits: int | None) -> DataFrame:
             expr = F.when(F.col(f"`{f.name}`").isNull(), F.lit(None).cast(f.dataType)).otherwise(expr)
         out.append(expr.alias(f.name))
     return df.select(*out)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: Column) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_day_start(day: Column) -> Column:
+    """The instant a UTC calendar day begins."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))

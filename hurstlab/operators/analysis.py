@@ -65,9 +65,13 @@ class Analysis:
     def bounds(self) -> DataFrame:
         return segments.segment_bounds(self.stats, self.ikeys, self.params)
 
+    @cached_property
+    def fluct(self) -> DataFrame:
+        return fluctuation.fluctuations(self.rms, self.ikeys, self.params)
+
     @cached_property
     def f2(self) -> DataFrame:
-        return fluctuation.fluctuation_f2(self.rms, self.ikeys)
+        return self.fluct.where(F.col("q_idx") == 0).select(*self.ikeys, "scale_idx", "scale", "n_segments", "f2")
 
     @cached_property
     def f0(self) -> DataFrame:
@@ -75,7 +79,11 @@ class Analysis:
 
     @cached_property
     def fq(self) -> DataFrame:
-        return fluctuation.fluctuation_fq(self.rms, self.ikeys, self.params)
+        return self.fluct.select(*self.ikeys, "scale_idx", "scale", "q_idx", "q", "fq")
+
+    @cached_property
+    def fits(self) -> DataFrame:
+        return fit.scaling_fits(self.fluct, self.stats, self.ikeys, self.params)
 
     @cached_property
     def fluctuations(self) -> DataFrame:
@@ -83,11 +91,11 @@ class Analysis:
 
     @cached_property
     def hurst(self) -> DataFrame:
-        return fit.hurst_exponent(self.f2, self.stats, self.ikeys, self.params)
+        return self.fits.where(F.col("q_idx") == 0).select(*self.ikeys, "n", "n_scales", "hurst", "mse", "r2")
 
     @cached_property
     def generalized_hurst(self) -> DataFrame:
-        return fit.generalized_hurst(self.fq, self.stats, self.ikeys, self.params)
+        return self.fits.select(*self.ikeys, "q_idx", "q", "h")
 
     @cached_property
     def mass_exponent(self) -> DataFrame:

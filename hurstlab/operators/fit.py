@@ -33,36 +33,41 @@ def _valid_point(x: Column, y: Column) -> Column:
     return finite(x) & finite(y) & (x > 0) & (y > 0)
 
 
-def power_law_aggregates(x: Column, y: Column, log_base: Column) -> list[Column]:
+def power_law_aggregates(x: Column, y: Column, log_base: Column, prefix: str = "") -> list[Column]:
     """Aggregate columns from which :func:`power_law_estimates` derives a fit."""
     ok = _valid_point(x, y)
     lb = F.log(log_base)
     u = F.when(ok, F.log(x) / lb)
     w = F.when(ok, F.log(y) / lb)
-    return [
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(ok, 0).otherwise(1)).alias("_nbad"),
-        F.avg(u).alias("_mu"),
-        F.avg(w).alias("_mw"),
-        F.regr_sxx(w, u).alias("_cuu"),
-        F.regr_sxy(w, u).alias("_cuw"),
-        F.regr_syy(w, u).alias("_cww"),
-        F.sum(u * u).alias("_ruu"),
-        F.sum(u * w).alias("_ruw"),
-        F.sum(w * w).alias("_rww"),
-    ]
-
-
-def power_law_estimates(intercept: Column) -> dict[str, Column]:
+    a = {
+        "_n": F.count(F.lit(1)),
+        "_nbad": F.sum(F.when(ok, 0).otherwise(1)),
+        "_mu": F.avg(u),
+        "_mw": F.avg(w),
+        "_cuu": F.regr_sxx(w, u),
+        "_cuw": F.regr_sxy(w, u),
+        "_cww": F.regr_syy(w, u),
+        "_ruu": F.sum(u * u),
+        "_ruw": F.sum(u * w),
+        "_rww": F.sum(w * w),
+    }
+    return [c.alias(prefix + name) for name, c in a.items()]
+
+
+def power_law_estimates(intercept: Column, prefix: str = "") -> dict[str, Column]:
     """Fit columns over the output of :func:`power_law_aggregates`."""
-    n = F.col("_n")
-    ok = F.col("_nbad") == 0
-    suu = F.when(intercept, F.col("_cuu")).otherwise(F.col("_ruu"))
-    suw = F.when(intercept, F.col("_cuw")).otherwise(F.col("_ruw"))
-    sww = F.when(intercept, F.col("_cww")).otherwise(F.col("_rww"))
+
+    def c(name):
+        return F.col(prefix + name)
+
+    n = c("_n")
+    ok = c("_nbad") == 0
+    suu = F.when(intercept, c("_cuu")).otherwise(c("_ruu"))
+    suw = F.when(intercept, c("_cuw")).otherwise(c("_ruw"))
+    sww = F.when(intercept, c("_cww")).otherwise(c("_rww"))
     defined = ok & (n >= 2) & (suu != 0)
     slope = F.when(defined, suw / suu)
-    icpt = F.when(defined, F.when(intercept, F.col("_mw") - slope * F.col("_mu")).otherwise(F.lit(0.0)))
+    icpt = F.when(defined, F.when(intercept, c("_mw") - slope * c("_mu")).otherwise(F.lit(0.0)))
     sse = F.when(defined, F.greatest(sww - suw * suw / suu, F.lit(0.0)))
     r2 = F.when(defined & (sww != 0), F.lit(1.0) - sse / sww)
     dof = F.when(intercept, n - 2).otherwise(n - 1)
@@ -151,3 +156,43 @@ def generalized_hurst(
     out = base.join(fits, on=[*ikeys, "q_idx"], how="left")
     usable = (F.col("n_bad") == 0) & (F.col("_nsc") == F.col("_grid")) & (F.col("_n") == F.col("_grid"))
     return out.select(*ikeys, "q_idx", "q", F.when(usable, F.col("_h")).alias("h"))
+
+
+def scaling_fits(fluct: DataFrame, stats: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
+    """Both power-law fits of every series from one grouped aggregate.
+
+    Input: the output of :func:`~hurstlab.operators.fluctuation.fluctuations`.
+    Output ``keys, q_idx, q, h, n, n_scales, hurst, mse, r2`` with one row per
+    series of ``stats`` and q of the grid; the per-series columns repeat on
+    every q row.  NULL rules as in :func:`hurst_exponent` and :func:`generalized_hurst`.
+    """
+    pts, p = with_params(fluct.select(*ikeys, *SCALE_KEYS, "q_idx", "f2", "fq"), params, ["log_base", "intercept"])
+    x = F.col("scale").cast("double")
+    agg = pts.groupBy(*ikeys, "q_idx").agg(
+        *power_law_aggregates(x, F.col("fq"), p["log_base"], "g"),
+        *power_law_aggregates(x, F.col("f2"), p["log_base"], "f"),
+        F.first(p["intercept"]).alias("_icpt"),
+    )
+    g = power_law_estimates(F.col("_icpt"), "g")
+    f = power_law_estimates(F.col("_icpt"), "f")
+    fits = agg.select(
+        *ikeys, "q_idx", F.col("g_n").alias("_gn"), F.col("f_n").alias("_fn"),
+        g["slope"].alias("_h"), f["slope"].alias("_hurst"), f["mse"].alias("_mse"), f["r2"].alias("_r2"),
+    )
+    base, sp = with_params(stats.select(*ikeys, "n", "n_bad"), params, ["scales", "qs"])
+    base = base.select(
+        *ikeys,
+        "n",
+        "n_bad",
+        n_scales_column(F.col("n"), sp["scales"]).alias("n_scales"),
+        F.size(sp["scales"]).alias("_grid"),
+        F.posexplode(sp["qs"]).alias("q_idx", "q"),
+    )
+    out = base.join(fits, on=[*ikeys, "q_idx"], how="left")
+    whole = (F.col("n_bad") == 0) & (F.col("n_scales") == F.col("_grid"))
+    g_ok = whole & (F.col("_gn") == F.col("_grid"))
+    f_ok = whole & (F.col("_fn") == F.col("_grid"))
+    return out.select(
+        *ikeys, "q_idx", "q", F.when(g_ok, F.col("_h")).alias("h"), "n", "n_scales",
+        *[F.when(f_ok, F.col("_" + c)).alias(c) for c in ("hurst", "mse", "r2")],
+    )

@@ -61,3 +61,23 @@ def fluctuation_table(f2: DataFrame, fq: DataFrame, ikeys: Sequence[str]) -> Dat
     return f2.join(arr, on=[*ikeys, "scale_idx"]).select(
         *ikeys, *SCALE_KEYS, "n_segments", "f2", "fq"
     )
+
+
+def fluctuations(rms: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
+    """``keys, scale_idx, scale, q_idx, q, n_segments, f2, fq`` in one grouped aggregate.
+
+    F2 and every Fq come from the same pass over the segment RMS values (F2 is
+    repeated on each q row of its scale), so one shuffle serves both.
+    """
+    df, p = with_params(rms.select(*ikeys, *SCALE_KEYS, "rms"), params, ["qs"])
+    ex = df.select(*ikeys, *SCALE_KEYS, "rms", F.posexplode(p["qs"]).alias("q_idx", "q"))
+    r, q = F.col("rms"), F.col("q")
+    term = F.when(q == 0, _log_term()).otherwise(F.when(r == 0, F.lit(0.0)).otherwise(F.pow(r, q)))
+    agg = ex.groupBy(*ikeys, *SCALE_KEYS, "q_idx", "q").agg(
+        F.count(F.lit(1)).alias("n_segments"),
+        F.sqrt(F.avg(r * r)).alias("f2"),
+        F.avg(term).alias("_m"),
+    )
+    m = F.col("_m")
+    fq = F.when(q == 0, F.exp(m)).otherwise(F.pow(m, F.try_divide(F.lit(1.0), q)))
+    return agg.select(*ikeys, *SCALE_KEYS, "q_idx", "q", "n_segments", "f2", fq.alias("fq"))

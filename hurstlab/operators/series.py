@@ -33,6 +33,9 @@ ROWS_PER_BLOCK = 4096
 MAX_BLOCKS_PER_SERIES = 1 << 20
 # Exact sums of readings use this decimal type; values that do not fit fall back to doubles.
 EXACT_SUM_TYPE = T.DecimalType(38, 18)
+# The mean as a decimal for exact block offsets, and block row counts.
+MEAN_TYPE = T.DecimalType(26, 18)
+COUNT_TYPE = T.DecimalType(12, 0)
 
 BLOCK = "_block"
 
@@ -46,8 +49,10 @@ class SeriesScan:
     """Readings partitioned by (series, block), with block and series totals.
 
     ``ikeys`` are the internal (non-NULL) series keys; ``blocked`` holds one row
-    per reading with ``_block``; ``blocks`` one row per block and ``stats`` one
-    row per series with ``n``, ``n_bad`` and ``mean``.
+    per reading with ``_block``; ``blocks`` one row per block with the series
+    totals and the block's offsets; ``stats`` one row per series with ``n``,
+    ``n_bad`` and ``mean``.  ``blocked`` is referenced by identical plans only,
+    so Spark shuffles the readings once and reuses that exchange.
     """
 
     keys: list[str]
@@ -67,68 +72,100 @@ class SeriesScan:
     def _local_window(self):
         return Window.partitionBy(*self.block_keys).orderBy(*_order_columns(self.order_by, self.tie_break))
 
-    def _block_window(self):
-        return (
-            Window.partitionBy(*self.ikeys)
-            .orderBy(BLOCK)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+    def _with_blocks(self, cols: list[str], good_only: bool) -> DataFrame:
+        info = self.blocks
+        if good_only:
+            info = info.where(F.col("n_bad") == 0)
+        info = info.select(*self.block_keys, *cols)
+        return self.blocked.join(info.hint("shuffle_hash"), on=self.block_keys)
 
     def indexed(self) -> DataFrame:
         """Every reading with ``idx`` = 0 .. n-1 in order, bad series included."""
-        offsets = self.blocks.select(
-            *self.block_keys,
-            F.coalesce(F.sum("_cnt").over(self._block_window()), F.lit(0)).alias("_before"),
-        )
-        local = self.blocked.withColumn("_rn", F.row_number().over(self._local_window()))
-        out = local.join(offsets.hint("shuffle_hash"), on=self.block_keys)
-        return out.withColumn("idx", (F.col("_before") + F.col("_rn") - 1).cast("long")).drop(
-            "_before", "_rn"
-        )
-
-    def centered_readings(self) -> DataFrame:
-        """Readings of good series with ``centered = value - mean`` and the series length ``n``."""
-        good = self.stats.where(F.col("n_bad") == 0).select(*self.ikeys, "mean", "n")
-        per_block = self.blocks.select(*self.block_keys).join(good, on=self.ikeys)
-        out = self.blocked.join(per_block.hint("shuffle_hash"), on=self.block_keys)
-        return out.withColumn("_c", F.col(self.value) - F.col("mean"))
+        local = self._with_blocks(["_before"], good_only=False)
+        rn = F.row_number().over(self._local_window())
+        return local.withColumn("idx", (F.col("_before") + rn - 1).cast("long")).drop("_before")
 
     def profile(self) -> DataFrame:
         """Good series only: ``ikeys, idx, profile, centered, n``.
 
-        ``centered = value - mean`` and ``profile`` is its running sum up to ``idx``.
+        ``centered = value - mean`` and ``profile`` is its running sum up to
+        ``idx``: the block's exact offset plus a running sum within the block.
         """
         if self._profile is not None:
             return self._profile
-        xc = self.centered_readings()
-        totals = xc.groupBy(*self.block_keys).agg(
-            F.count(F.lit(1)).alias("_cnt"), F.sum("_c").alias("_bsum")
-        )
-        bw = self._block_window()
-        offsets = totals.select(
-            *self.block_keys,
-            F.coalesce(F.sum("_cnt").over(bw), F.lit(0)).alias("_before"),
-            F.coalesce(F.sum("_bsum").over(bw), F.lit(0.0)).alias("_sbefore"),
-        )
+        local = self._with_blocks(["_before", "_offset", "mean", "n"], good_only=True)
         lw = self._local_window()
-        local = xc.select(
-            *self.block_keys,
-            "n",
-            "_c",
-            F.row_number().over(lw).alias("_rn"),
-            F.sum("_c").over(lw.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_ls"),
-        )
-        out = local.join(offsets.hint("shuffle_hash"), on=self.block_keys).select(
+        centered = F.col(self.value) - F.col("mean")
+        out = local.select(
             *self.ikeys,
-            (F.col("_before") + F.col("_rn") - 1).cast("long").alias("idx"),
-            (F.col("_sbefore") + F.col("_ls")).alias("profile"),
-            F.col("_c").alias("centered"),
+            (F.col("_before") + F.row_number().over(lw) - 1).cast("long").alias("idx"),
+            (F.col("_offset") + F.sum(centered).over(lw.rowsBetween(Window.unboundedPreceding, 0))).alias("profile"),
+            centered.alias("centered"),
             "n",
         )
         self._profile = out
         return out
 
 
+def _block_table(blocked: DataFrame, ikeys: list[str], value: str) -> DataFrame:
+    """Per block: counts and sums, the series totals and mean, and the block's offsets.
+
+    One window over the small block table gives both the series totals
+    (whole-partition frame) and the exclusive running totals of earlier blocks.
+    The centred offset of a block, the sum of ``value - mean`` over all earlier
+    readings, is computed in exact decimal arithmetic from the exact block sums,
+    so it does not lose digits however long the series is.
+    """
+    v = F.col(value)
+    bad = is_bad_value(v)
+    exact = F.when(~bad, v).try_cast(EXACT_SUM_TYPE)
+    per_block = blocked.groupBy(*ikeys, BLOCK).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.sum(bad.cast("long")).alias("_nbad"),
+        F.try_sum(exact).alias("_dsum"),
+        F.count(exact).alias("_dok"),
+        F.sum(F.when(~bad, v)).alias("_fsum"),
+    )
+    whole = Window.partitionBy(*ikeys)
+    before = Window.partitionBy(*ikeys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # The exact path needs every block's decimal sum (no overflow, no value beyond the decimal range).
+    block_exact = F.col("_dsum").isNotNull() & (F.col("_dok") == F.col("_cnt") - F.col("_nbad"))
+    t = per_block.select(
+        "*",
+        F.sum("_cnt").over(whole).alias("n"),
+        F.sum("_nbad").over(whole).alias("n_bad"),
+        F.try_sum("_dsum").over(whole).alias("_tdsum"),
+        F.min(block_exact.cast("int")).over(whole).alias("_all_exact"),
+        F.sum("_fsum").over(whole).alias("_tfsum"),
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before"),
+    )
+    exact_ok = (F.col("_all_exact") == 1) & F.col("_tdsum").isNotNull()
+    mean = F.when(
+        F.col("n_bad") == 0,
+        F.when(exact_ok, F.col("_tdsum").cast("double") / F.col("n")).otherwise(F.col("_tfsum") / F.col("n")),
+    )
+    t = t.withColumn("mean", mean).withColumn("_exact", exact_ok)
+    mean_dec = F.col("mean").try_cast(MEAN_TYPE)
+    centred_dec = F.col("_dsum") - F.col("_cnt").cast(COUNT_TYPE) * mean_dec
+    centred_dbl = F.col("_fsum") - F.col("_cnt") * F.col("mean")
+    t = t.select(
+        "*",
+        F.coalesce(F.try_sum(centred_dec).over(before), F.lit(0).cast(EXACT_SUM_TYPE)).alias("_odec"),
+        F.coalesce(F.sum(centred_dbl).over(before), F.lit(0.0)).alias("_odbl"),
+        mean_dec.isNotNull().alias("_mean_ok"),
+    )
+    offset = F.when(F.col("_exact") & F.col("_mean_ok"), F.col("_odec").cast("double")).otherwise(F.col("_odbl"))
+    return t.select(
+        *ikeys,
+        BLOCK,
+        F.col("n").cast("long").alias("n"),
+        F.col("n_bad").cast("long").alias("n_bad"),
+        "mean",
+        F.col("_before").cast("long").alias("_before"),
+        offset.alias("_offset"),
+    )
+
+
 def scan_series(
     df: DataFrame,
     keys: str | Sequence[str] | None,
@@ -171,33 +208,9 @@ def scan_series(
     )
     if dedup_on:
         blocked = blocked.dropDuplicates([*ikeys, BLOCK, *dedup_on])
-
-    v = F.col(value)
-    bad = is_bad_value(v)
-    exact = F.when(~bad, v).try_cast(EXACT_SUM_TYPE)
-    blocks = blocked.groupBy(*ikeys, BLOCK).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.sum(bad.cast("long")).alias("_nbad"),
-        F.try_sum(exact).alias("_dsum"),
-        F.count(exact).alias("_dok"),
-        F.sum(F.when(~bad, v)).alias("_fsum"),
-    )
-    agg = blocks.groupBy(*ikeys).agg(
-        F.sum("_cnt").alias("n"),
-        F.sum("_nbad").alias("n_bad"),
-        F.try_sum("_dsum").alias("_dsum"),
-        F.sum("_dok").alias("_dok"),
-        F.sum(F.when(F.col("_dsum").isNull() & (F.col("_dok") > 0), 1).otherwise(0)).alias("_ovf"),
-        F.sum("_fsum").alias("_fsum"),
-    )
-    exact_ok = (F.col("_dok") == F.col("n")) & F.col("_dsum").isNotNull() & (F.col("_ovf") == 0)
-    mean = F.when(
-        F.col("n_bad") == 0,
-        F.when(exact_ok, F.col("_dsum").cast("double") / F.col("n")).otherwise(
-            F.col("_fsum") / F.col("n")
-        ),
-    )
-    stats = agg.select(*ikeys, F.col("n").cast("long").alias("n"), F.col("n_bad").cast("long").alias("n_bad"), mean.alias("mean"))
+    blocks = _block_table(blocked, ikeys, value)
+    first = blocks.where(F.col("_before") == 0)
+    stats = first.select(*ikeys, "n", "n_bad", "mean")
     return SeriesScan(keys, ikeys, order_by, value, list(tie_break), blocked, blocks, stats)
 
 

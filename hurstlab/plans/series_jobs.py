@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hurstlab.functions.columns import round_doubles
+from hurstlab.functions.columns import round_doubles, utc_day
 from hurstlab.functions.keys import decode_keys
 from hurstlab.operators.analysis import Analysis, analyze
 from hurstlab.operators.series import scan_series
@@ -225,7 +225,7 @@ def hurst_by_day(spark: SparkSession, data_dir: str, digits: int | None = 6) ->
 
     Short scale grid 16 .. 128 (7 points); a day is ordered by ``seq``.
     """
-    s = readings(spark, data_dir).withColumn("day", F.to_date("ts"))
+    s = readings(spark, data_dir).withColumn("day", utc_day(F.col("ts")))
     a = samples_analysis(s, AnalysisParams(**SHORT_SCALES), keys=(SERIES_KEY, "day"))
     return round_doubles(a.out("hurst"), digits)
 
