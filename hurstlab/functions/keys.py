@@ -36,11 +36,16 @@ def null_flag(key: str) -> str:
 def encode_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Return ``df`` with non-NULL key columns and the internal key list.
 
-    With no keys the whole table is one series under a constant key.
+    With no keys the whole table is one series under a constant key.  The
+    constant is derived from a column rather than written as a literal: Spark
+    would fold a literal into partitioning expressions, and the repartitioned
+    readings would then no longer satisfy later groupings and joins on the key.
     """
     keys = list(keys)
     if not keys:
-        return df.withColumn(SINGLE_SERIES_KEY, F.lit(0)), [SINGLE_SERIES_KEY]
+        # A 32-bit hash divided (truncating) by 2^32 is always 0.
+        zero = F.expr(f"cast(hash(`{df.columns[0]}`) as bigint) div 4294967296")
+        return df.withColumn(SINGLE_SERIES_KEY, zero), [SINGLE_SERIES_KEY]
     ikeys: list[str] = []
     for k in keys:
         field = df.schema[k]

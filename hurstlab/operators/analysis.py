@@ -71,7 +71,7 @@ class Analysis:
 
     @cached_property
     def f2(self) -> DataFrame:
-        return self.fluct.where(F.col("q_idx") == 0).select(*self.ikeys, "scale_idx", "scale", "n_segments", "f2")
+        return fluctuation.fluctuation_f2(self.rms, self.ikeys)
 
     @cached_property
     def f0(self) -> DataFrame:
@@ -81,21 +81,29 @@ class Analysis:
     def fq(self) -> DataFrame:
         return self.fluct.select(*self.ikeys, "scale_idx", "scale", "q_idx", "q", "fq")
 
-    @cached_property
-    def fits(self) -> DataFrame:
-        return fit.scaling_fits(self.fluct, self.stats, self.ikeys, self.params)
-
     @cached_property
     def fluctuations(self) -> DataFrame:
-        return fluctuation.fluctuation_table(self.f2, self.fq, self.ikeys)
+        return fluctuation.fluctuation_records(self.fluct, self.ikeys)
 
     @cached_property
     def hurst(self) -> DataFrame:
-        return self.fits.where(F.col("q_idx") == 0).select(*self.ikeys, "n", "n_scales", "hurst", "mse", "r2")
+        """Hurst exponent alone: needs F2 only, so no q fan-out."""
+        return fit.hurst_exponent(self.f2, self.stats, self.ikeys, self.params)
 
     @cached_property
     def generalized_hurst(self) -> DataFrame:
-        return self.fits.select(*self.ikeys, "q_idx", "q", "h")
+        return fit.generalized_hurst(self.fq, self.stats, self.ikeys, self.params)
+
+    @cached_property
+    def estimates(self) -> DataFrame:
+        """``keys, n, n_scales, hurst, mse, r2, width, spectrum`` for every series of ``stats``."""
+        est = fit.series_estimates(self.fluct, self.ikeys, self.params)
+        out = fit.series_base(self.stats, self.ikeys, self.params).join(est, on=self.ikeys, how="left")
+        good = F.col("_good")
+        return out.select(
+            *self.ikeys, "n", "n_scales",
+            *[F.when(good, F.col(c)).alias(c) for c in ("hurst", "mse", "r2", "width", "spectrum")],
+        )
 
     @cached_property
     def mass_exponent(self) -> DataFrame:
@@ -111,18 +119,18 @@ class Analysis:
 
     @cached_property
     def width(self) -> DataFrame:
-        return spectrum.spectral_width(self.spectrum, self.ikeys)
+        return self.estimates.select(*self.ikeys, "width")
 
     @cached_property
     def summary(self) -> DataFrame:
         """``keys, n, n_scales, width, spectrum``."""
-        s = spectrum.spectrum_summary(self.spectrum, self.ikeys)
-        return self.hurst.select(*self.ikeys, "n", "n_scales").join(s, on=self.ikeys, how="left")
+        sp = F.col("spectrum").cast(f"array<{spectrum.SPECTRUM_POINT}>")
+        return self.estimates.select(*self.ikeys, "n", "n_scales", "width", sp.alias("spectrum"))
 
     @cached_property
     def results(self) -> DataFrame:
         """``keys, n, n_scales, hurst, mse, r2, width``: one row per series."""
-        return self.hurst.join(self.width, on=self.ikeys, how="left").select(*self.ikeys, *RESULT_COLUMNS)
+        return self.estimates.select(*self.ikeys, *RESULT_COLUMNS)
 
 
 def analyze(

@@ -114,12 +114,11 @@ def hurst_exponent(
     )
     est = power_law_estimates(F.col("_icpt"))
     fits = agg.select(*ikeys, "_n", est["slope"].alias("hurst"), est["mse"].alias("mse"), est["r2"].alias("r2"))
-    base, sp = with_params(stats.select(*ikeys, "n", "n_bad"), params, ["scales"])
-    base = base.select(
-        *ikeys, "n", "n_bad", n_scales_column(F.col("n"), sp["scales"]).alias("n_scales"), F.size(sp["scales"]).alias("_grid")
-    )
+    base = series_base(stats, ikeys, params)
+    base, sp = with_params(base, params, ["scales"])
+    base = base.select(*ikeys, "n", "n_scales", "_good", F.size(sp["scales"]).alias("_grid"))
     out = base.join(fits, on=ikeys, how="left")
-    usable = (F.col("n_bad") == 0) & (F.col("n_scales") == F.col("_grid")) & (F.col("_n") == F.col("_grid"))
+    usable = F.col("_good") & (F.col("n_scales") == F.col("_grid")) & (F.col("_n") == F.col("_grid"))
     return out.select(
         *ikeys,
         "n",
@@ -158,41 +157,72 @@ def generalized_hurst(
     return out.select(*ikeys, "q_idx", "q", F.when(usable, F.col("_h")).alias("h"))
 
 
-def scaling_fits(fluct: DataFrame, stats: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
-    """Both power-law fits of every series from one grouped aggregate.
+def series_estimates(fluct: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
+    """Per series with fluctuation rows: ``keys, hurst, mse, r2, width, spectrum``.
 
     Input: the output of :func:`~hurstlab.operators.fluctuation.fluctuations`.
-    Output ``keys, q_idx, q, h, n, n_scales, hurst, mse, r2`` with one row per
-    series of ``stats`` and q of the grid; the per-series columns repeat on
-    every q row.  NULL rules as in :func:`hurst_exponent` and :func:`generalized_hurst`.
+    One grouped aggregate fits F2 and every Fq against scale per (series, q);
+    a second gathers the ``q_count`` fits of a series (a bound set by the grid,
+    not by the data) and derives ``tau``, ``alpha``, ``f(alpha)`` and the width
+    with array functions, so the spectrum needs no window or join.  NULL rules
+    as in :func:`hurst_exponent` and :func:`generalized_hurst`; ``width`` and
+    ``spectrum`` are NULL unless every ``h(q)`` is defined.
     """
-    pts, p = with_params(fluct.select(*ikeys, *SCALE_KEYS, "q_idx", "f2", "fq"), params, ["log_base", "intercept"])
+    pts, p = with_params(fluct.select(*ikeys, *SCALE_KEYS, "q_idx", "q", "f2", "fq"), params, ["log_base", "intercept"])
     x = F.col("scale").cast("double")
-    agg = pts.groupBy(*ikeys, "q_idx").agg(
+    per_q = pts.groupBy(*ikeys, "q_idx", "q").agg(
         *power_law_aggregates(x, F.col("fq"), p["log_base"], "g"),
         *power_law_aggregates(x, F.col("f2"), p["log_base"], "f"),
         F.first(p["intercept"]).alias("_icpt"),
     )
     g = power_law_estimates(F.col("_icpt"), "g")
     f = power_law_estimates(F.col("_icpt"), "f")
-    fits = agg.select(
-        *ikeys, "q_idx", F.col("g_n").alias("_gn"), F.col("f_n").alias("_fn"),
-        g["slope"].alias("_h"), f["slope"].alias("_hurst"), f["mse"].alias("_mse"), f["r2"].alias("_r2"),
+    first_q = F.col("q_idx") == 0
+    per_series = per_q.groupBy(*ikeys).agg(
+        F.array_sort(F.collect_list(F.struct("q_idx", "q", F.col("g_n").alias("n"), g["slope"].alias("h")))).alias("_pts"),
+        F.max(F.when(first_q, F.col("f_n"))).alias("_fn"),
+        *[F.max(F.when(first_q, f[c])).alias("_" + c) for c in ("slope", "mse", "r2")],
     )
-    base, sp = with_params(stats.select(*ikeys, "n", "n_bad"), params, ["scales", "qs"])
-    base = base.select(
+    df, sp = with_params(per_series, params, ["scales", "qs", "q_step"])
+    grid, qn = F.size(sp["scales"]), F.size(sp["qs"])
+    pts_ = F.col("_pts")
+    h_ok = (F.size(pts_) == qn) & F.forall(pts_, lambda e: (e["n"] == grid) & e["h"].isNotNull())
+    f_ok = F.col("_fn") == grid
+    tau = F.transform(pts_, lambda e: e["q"] * e["h"] - 1.0)
+    df = df.select(*ikeys, "_pts", "_slope", "_mse", "_r2", h_ok.alias("_hok"), f_ok.alias("_fok"), tau.alias("_tau"), sp["q_step"].alias("_step"))
+    t = F.col("_tau")
+    alpha = F.transform(F.slice(t, 1, F.size(t) - 1), lambda v, i: (F.get(t, i + 1) - v) / F.col("_step"))
+    df = df.withColumn("_alpha", alpha)
+    a = F.col("_alpha")
+    spec = F.transform(
+        a,
+        lambda v, i: F.struct(
+            F.get(pts_, i)["q"].alias("q"), v.alias("alpha"), (F.get(pts_, i)["q"] * v - F.get(t, i)).alias("f_alpha")
+        ),
+    )
+    hok = F.col("_hok")
+    return df.select(
         *ikeys,
-        "n",
-        "n_bad",
-        n_scales_column(F.col("n"), sp["scales"]).alias("n_scales"),
-        F.size(sp["scales"]).alias("_grid"),
-        F.posexplode(sp["qs"]).alias("q_idx", "q"),
+        *[F.when(F.col("_fok"), F.col("_" + c)).alias(n) for c, n in (("slope", "hurst"), ("mse", "mse"), ("r2", "r2"))],
+        F.when(hok, F.array_max(a) - F.array_min(a)).alias("width"),
+        F.when(hok, spec).alias("spectrum"),
     )
-    out = base.join(fits, on=[*ikeys, "q_idx"], how="left")
-    whole = (F.col("n_bad") == 0) & (F.col("n_scales") == F.col("_grid"))
-    g_ok = whole & (F.col("_gn") == F.col("_grid"))
-    f_ok = whole & (F.col("_fn") == F.col("_grid"))
-    return out.select(
-        *ikeys, "q_idx", "q", F.when(g_ok, F.col("_h")).alias("h"), "n", "n_scales",
-        *[F.when(f_ok, F.col("_" + c)).alias(c) for c in ("hurst", "mse", "r2")],
+
+
+def series_base(stats: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
+    """``keys, n, n_scales, _good`` for every series of ``stats``.
+
+    ``_good`` marks a series without bad readings.  It is read from both
+    ``n_bad`` and ``mean`` so that this branch aggregates the same block columns
+    as the profile does, and Spark shuffles the readings once for both.
+    """
+    cols = [c for c in ("n_bad", "mean") if c in stats.columns]
+    base, sp = with_params(stats.select(*ikeys, "n", *cols), params, ["scales"])
+    good = F.lit(True)
+    if "n_bad" in cols:
+        good = good & (F.col("n_bad") == 0)
+    if "mean" in cols:
+        good = good & F.col("mean").isNotNull()
+    return base.select(
+        *ikeys, "n", n_scales_column(F.col("n"), sp["scales"]).alias("n_scales"), good.alias("_good")
     )

@@ -81,3 +81,12 @@ def fluctuations(rms: DataFrame, ikeys: Sequence[str], params: Params) -> DataFr
     m = F.col("_m")
     fq = F.when(q == 0, F.exp(m)).otherwise(F.pow(m, F.try_divide(F.lit(1.0), q)))
     return agg.select(*ikeys, *SCALE_KEYS, "q_idx", "q", "n_segments", "f2", fq.alias("fq"))
+
+
+def fluctuation_records(fluct: DataFrame, ikeys: Sequence[str]) -> DataFrame:
+    """:func:`fluctuation_table` from the output of :func:`fluctuations`, in one grouped aggregate."""
+    return fluct.groupBy(*ikeys, *SCALE_KEYS).agg(
+        F.max("n_segments").alias("n_segments"),
+        F.max(F.when(F.col("q_idx") == 0, F.col("f2"))).alias("f2"),
+        F.transform(F.array_sort(F.collect_list(F.struct("q_idx", "fq"))), lambda e: e["fq"]).alias("fq"),
+    )
