@@ -36,11 +36,21 @@ class KeyedParams:
 Params = AnalysisParams | KeyedParams
 
 
+def _double_array(values: Sequence[float]) -> Column:
+    # One SQL expression instead of a literal per element; the shortest repr
+    # of a double reads back as exactly that double.
+    return F.expr("array(" + ", ".join(f"CAST('{float(v)!r}' AS DOUBLE)" for v in values) + ")")
+
+
+def _int_array(values: Sequence[int]) -> Column:
+    return F.expr("array(" + ", ".join(str(int(v)) for v in values) + ")")
+
+
 def literal_columns(params: AnalysisParams) -> dict[str, Column]:
     step, qs = params.q_step, params.qs
     return {
-        "scales": F.array(*[F.lit(int(s)) for s in params.scales]),
-        "qs": F.array(*[F.lit(float(q)) for q in qs]),
+        "scales": _int_array(params.scales),
+        "qs": _double_array(qs),
         "q_step": F.lit(float(step)),
         "l1": F.lit(float(params.l1)),
         "l2": F.lit(float(params.l2)),

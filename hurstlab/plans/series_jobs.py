@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hurstlab.functions.columns import round_doubles, utc_day
 from hurstlab.functions.keys import decode_keys
-from hurstlab.operators.analysis import Analysis, analyze
+from hurstlab.operators.analysis import Analysis, analyze, analyze_profile
 from hurstlab.operators.series import scan_series
 from hurstlab.params import DEFAULT_PARAMS, SHORT_SCALES, WIDE_Q, AnalysisParams
 from hurstlab.sources.tables import output_dir, read_table
@@ -235,7 +235,10 @@ def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) ->
 
     Windows start at idx 0, 1024, ... while ``start + 4096 <= n``; each window is
     its own series with its own mean and profile.  Bad series give no rows.
-    Every reading joins the (at most four) windows that cover it.
+    Every reading joins the (at most four) windows that cover it.  A window's
+    rows are already numbered, so its profile is a running sum within the
+    window (a partition of exactly 4096 rows) and feeds the profile analysis
+    directly, without a second series scan.
     """
     scan = scan_series(readings(spark, data_dir), SERIES_KEY, "seq", "value", dedup_on=["sample_id"])
     good = scan.stats.where(F.col("n_bad") == 0).select(*scan.ikeys, "n")
@@ -244,17 +247,27 @@ def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) ->
     last_start = F.expr(f"(n - {w}) div {st}")
     first_k = F.greatest(F.ceil((F.col("idx") - (w - 1)) / F.lit(st)).cast("long"), F.lit(0).cast("long"))
     last_k = F.least(F.expr(f"idx div {st}"), last_start)
-    rows = idx.where(F.col("n") >= w).select(
+    # Readings in the tail after the last full window have first_k > last_k
+    # (sequence() would count down), so they are dropped first.
+    rows = idx.where((F.col("n") >= w) & (first_k <= last_k)).select(
         SERIES_KEY,
         "idx",
         "seq",
         "value",
         F.explode(F.sequence(first_k, last_k)).alias("_k"),
     )
-    rows = rows.withColumn("window_start", F.col("_k") * st)
     keys = [SERIES_KEY, "window_start"]
-    a = analyze(rows, keys, "idx", "value", DEFAULT_PARAMS)
-    extent = rows.groupBy(*keys).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    start = F.col("_k") * st
+    rows = rows.select(SERIES_KEY, start.alias("window_start"), (F.col("idx") - start).alias("idx"), "seq", "value")
+    whole = Window.partitionBy(*keys)
+    running = whole.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    centred = rows.withColumn("_c", F.col("value") - F.avg("value").over(whole))
+    profile = centred.select(*keys, "idx", F.sum("_c").over(running).alias("profile"))
+    extent = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("n_bad"),
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+    )
+    a = analyze_profile(profile, keys, DEFAULT_PARAMS, stats=extent.select(*keys, "n", "n_bad"))
     out = a.out("hurst").join(extent, on=keys).select(
         *keys, "first_seq", "last_seq", "hurst", "mse", "r2"
     )

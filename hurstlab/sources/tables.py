@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an output location")
     d = tempfile.mkdtemp(prefix="hurstlab-")
-    spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d
 
