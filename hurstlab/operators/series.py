@@ -86,10 +86,12 @@ class SeriesScan:
         return local.withColumn("idx", (F.col("_before") + rn - 1).cast("long")).drop("_before")
 
     def profile(self) -> DataFrame:
-        """Good series only: ``ikeys, idx, profile, centered, n``.
+        """Good series only: ``ikeys, _block, idx, profile, centered, n``.
 
         ``centered = value - mean`` and ``profile`` is its running sum up to
         ``idx``: the block's exact offset plus a running sum within the block.
+        The rows stay partitioned by (series, ``_block``), so joins on those
+        columns need no further shuffle of the readings.
         """
         if self._profile is not None:
             return self._profile
@@ -98,6 +100,7 @@ class SeriesScan:
         centered = F.col(self.value) - F.col("mean")
         out = local.select(
             *self.ikeys,
+            BLOCK,
             (F.col("_before") + F.row_number().over(lw) - 1).cast("long").alias("idx"),
             (F.col("_offset") + F.sum(centered).over(lw.rowsBetween(Window.unboundedPreceding, 0))).alias("profile"),
             centered.alias("centered"),

@@ -28,7 +28,7 @@ from hurstlab.params import (
     DEFAULT_SCALE_MIN,
 )
 from hurstlab.plans.series_jobs import SERIES_KEY, readings
-from hurstlab.operators.series import scan_series
+from hurstlab.operators.series import BLOCK, scan_series
 from hurstlab.sources.tables import read_table
 
 # Effective parameter columns of a request, their types and defaults.
@@ -135,7 +135,19 @@ def requested_analysis_plan(requests: DataFrame, samples: DataFrame) -> tuple[An
     if flag in scan.ikeys:
         param_sets = param_sets.withColumn(flag, F.lit(False))
     ikeys = [*scan.ikeys, *PARAM_COLUMNS]
-    profile = scan.profile().select(*scan.ikeys, "idx", "profile", "n").join(param_sets, scan.ikeys)
+    # Pair each block with its series' parameter sets (a table of blocks, not
+    # readings) and join the profile on (series, block): the profile keeps its
+    # partitioning, so a series asked for by many requests is not funnelled
+    # into one task.  Only good series have profile rows; filtering on n_bad
+    # and mean also lets this branch reuse the profile's block aggregate.
+    good_blocks = scan.blocks.where((F.col("n_bad") == 0) & F.col("mean").isNotNull())
+    block_params = good_blocks.select(*scan.ikeys, BLOCK).join(param_sets, scan.ikeys)
+    profile = (
+        scan.profile()
+        .select(*scan.ikeys, BLOCK, "idx", "profile", "n")
+        .join(block_params.hint("shuffle_hash"), [*scan.ikeys, BLOCK])
+        .drop(BLOCK)
+    )
     stats = scan.stats.join(param_sets, scan.ikeys)
     params = parameter_table(param_sets)
     return Analysis([*scan.keys, *PARAM_COLUMNS], ikeys, params, stats, profile), valid
