@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hurstlab.functions.columns import round_doubles, utc_day
 from hurstlab.functions.keys import decode_keys
+from hurstlab.functions.paramcols import literal_columns
 from hurstlab.operators.analysis import Analysis, analyze, analyze_profile
 from hurstlab.operators.series import scan_series
 from hurstlab.params import DEFAULT_PARAMS, SHORT_SCALES, WIDE_Q, AnalysisParams
@@ -333,5 +334,9 @@ def analysis_from_fluctuations(
     a.__dict__["fq"] = table.select(
         *keys, "scale_idx", "scale", F.posexplode("fq").alias("q_idx", "fq")
     )
+    qs = literal_columns(params)["qs"]
+    a.__dict__["fluct"] = table.select(
+        *keys, "scale_idx", "scale", "n_segments", "f2", F.posexplode("fq").alias("q_idx", "fq")
+    ).withColumn("q", F.get(qs, F.col("q_idx")))
     return a
 
