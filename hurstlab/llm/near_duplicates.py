@@ -3,7 +3,7 @@
 Texts are sequences of five-word shingles.  Each of a sketch's functions picks the two shingles of
 smallest hash (a repeated shingle counts by its occurrence) and keeps their text order, so that
 sketches agree as often as texts agree in content and order.  Two texts are near duplicates if an
-alignment keeps at least 80 % of their shingles: kept / (shingles of both - kept).
+alignment of their different shingles keeps at least 80 %: kept / (shingles of both - kept).
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return found[0], found[1]
 
 
-def by_occurrence(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Tell a text's first, second, ... occurrence of one shingle apart."""
+def occurrences(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How often each shingle stood in its text before."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first)).astype(np.uint64)
     key = shingles ^ mix(text, 3)
     order = np.argsort(key, kind="stable")
@@ -47,12 +47,13 @@ def by_occurrence(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(new)
     nth = np.empty(len(key), np.uint64)
     nth[order] = np.arange(len(key)) - np.repeat(starts, np.diff(np.append(starts, len(key))))
-    return np.where(nth > 0, mix(shingles + nth, 4), shingles)
+    return nth
 
 
 def order_sketch(shingles: np.ndarray, first: np.ndarray, functions: int = FUNCTIONS) -> np.ndarray:
     """Per text and function, a hash of the picked shingles in text order; texts must have a shingle."""
-    labelled = by_occurrence(shingles, first)
+    nth = occurrences(shingles, first)
+    labelled = np.where(nth > 0, mix(shingles + nth, 4), shingles)
     counts, starts = np.diff(first), first[:-1]
     text = np.repeat(np.arange(len(counts)), counts)
     last = np.uint64(2**64 - 1)
@@ -92,13 +93,14 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sequences(docs: DataFrame) -> DataFrame:
-    """(id, text) -> id and the text's shingles in order, as 32-bit hashes."""
+    """(id, text) -> id and the text's different shingles in order of first occurrence, as 32-bit hashes."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for part in slices(whole, "text"):
                 shingles, first, _ = shingles_of(words_of(part["text"]))
-                values = (shingles >> np.uint64(32)).astype("<u4").tobytes()
+                new = np.flatnonzero(occurrences(shingles, first) == 0)
+                values, first = (shingles[new] >> np.uint64(32)).astype("<u4").tobytes(), np.searchsorted(new, first)
                 offsets = pa.py_buffer((first * 4).astype(np.int32))
                 yield pa.record_batch([part["id"], pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, offsets, pa.py_buffer(values)])], ["id", "shingles"])
 
@@ -135,10 +137,8 @@ def similar(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float = SIMI
     for i, (a, b) in enumerate(pairs):
         if min(len(a), len(b)) < needed[i]:
             continue
-        values = np.sort(np.concatenate([np.unique(a), np.unique(b)]))
-        once = int((values[1:] == values[:-1]).sum())
-        repeated = min(len(a) + len(b) - len(values), min(len(a), len(b)))  # further occurrences may match too
-        if once + repeated >= needed[i]:
+        values = np.sort(np.concatenate([a, b]))
+        if (values[1:] == values[:-1]).sum() >= needed[i]:
             close.append(i)
     close.sort(key=lambda i: len(pairs[i][0]) + len(pairs[i][1]))
     start = 0
