@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hurstlab.llm.key_filter import KeyFilter
 from hurstlab.llm.stored import stored
 from hurstlab.llm.words import mix, shingles_of, slices, words_of
 from hurstlab.sources.tables import read_table
@@ -24,7 +25,6 @@ FUNCTIONS = 32
 CONTAINMENT = 0.8
 SMALLEST = 8
 STEPS = 4
-FILTER_BITS = 24
 
 _FACTORS = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -34,10 +34,6 @@ def keys_of(minima: np.ndarray, function: int, size: int) -> np.ndarray:
     return mix(minima, 1000 * function + size.bit_length())
 
 
-def filter_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64), (keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-
-
 def item_signatures(items: DataFrame) -> DataFrame:
     """(id, text) -> item, size (its partition), shingles (different ones) and keys, one per hash function."""
 
@@ -59,21 +55,7 @@ def item_signatures(items: DataFrame) -> DataFrame:
     return items.mapInArrow(each, f"item {items.schema['id'].dataType.simpleString()}, size long, shingles array<long>, keys array<long>")
 
 
-def key_filter(signatures: DataFrame) -> np.ndarray:
-    """Bloom filter of all item keys: 2**FILTER_BITS bits, whatever the number of items."""
-    key = F.explode("keys").alias("key")
-    high = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    low = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    places = signatures.select(key).select(F.explode(F.array(high, low)).alias("place"))
-    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
-    found = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    for row in words.toLocalIterator():
-        found[row["word"]] = row["bits"]
-    return np.unpackbits(found.view(np.uint8), bitorder="little").view(bool)
-
-
-def windows(shingles: np.ndarray, first: np.ndarray, size: int, known: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+def windows(shingles: np.ndarray, first: np.ndarray, size: int, known: KeyFilter) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """Text, first and last shingle, and keys of every window that shares a minimum with an item, as far as the filter tells.
 
     A window spans STEPS + 1 steps of size / STEPS shingles, and so holds every run of `size` shingles.
@@ -93,14 +75,13 @@ def windows(shingles: np.ndarray, first: np.ndarray, size: int, known: np.ndarra
             further = reach[: len(part) - j] > j
             np.minimum(least[: len(part) - j], part[j:], out=least[: len(part) - j], where=further)
         keys = keys_of(least, k, size)
-        high, low = filter_places(keys)
-        for i in np.flatnonzero(known[high] & known[low]):
+        for i in np.flatnonzero(known.has(keys)):
             hits.setdefault(int(i), []).append(int(keys[i : i + 1].view(np.int64)[0]))
     for i, keys in hits.items():
         yield int(text[i]), int(starts[i]), int(min(starts[i] + (STEPS + 1) * step, first[text[i] + 1])), np.array(keys)
 
 
-def candidate_windows(docs: DataFrame, sizes: list[int], known: np.ndarray) -> DataFrame:
+def candidate_windows(docs: DataFrame, sizes: list[int], known: KeyFilter) -> DataFrame:
     """(id, text) -> id, place (of the window), keys and shingles of the windows that may hold an item."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +111,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     signatures = stored(item_signatures(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))), "items")
     sizes = sorted(r["size"] for r in signatures.select("size").distinct().collect())  # one per power of two
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = stored(candidate_windows(rows, sizes, key_filter(signatures)), "windows")
+    found = stored(candidate_windows(rows, sizes, KeyFilter(signatures.select(F.explode("keys").alias("key")))), "windows")
     by_key = signatures.select("item", F.explode("keys").alias("key"))
     pairs = found.select("id", "place", "size", F.explode("keys").alias("key")).join(by_key, "key")
     pairs = pairs.select("id", "place", "size", "item").distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hurstlab.llm.components import components
+from hurstlab.llm.key_filter import KeyFilter
 from hurstlab.llm.stored import stored
 from hurstlab.llm.words import Words, mix, shingles_of, slices, words_of
 from hurstlab.sources.tables import read_table
@@ -23,6 +24,7 @@ from hurstlab.sources.tables import read_table
 FUNCTIONS = 12
 PICKED = 2
 SIMILARITY = 0.8
+FILTER_BITS = 26
 ALIGNED_TOGETHER = 128
 
 
@@ -92,19 +94,24 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(each, f"id {docs.schema['id'].dataType.simpleString()}, one long, two long, sketch array<long>")
 
 
-def shingle_sequences(docs: DataFrame) -> DataFrame:
-    """(id, text) -> id and the text's different shingles in order of first occurrence, as 32-bit hashes."""
+def shingle_sequences(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
+    """(id, text) -> id and the text's different shingles in order of first occurrence, as 32-bit hashes.
+
+    Only texts whose hashed id passes `wanted` are read; a few others may pass as well.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for part in slices(whole, "text"):
+            passed = wanted.has(whole["key"].to_numpy().view(np.uint64))
+            for part in slices(whole.filter(pa.array(passed)), "text"):
                 shingles, first, _ = shingles_of(words_of(part["text"]))
                 new = np.flatnonzero(occurrences(shingles, first) == 0)
                 values, first = (shingles[new] >> np.uint64(32)).astype("<u4").tobytes(), np.searchsorted(new, first)
                 offsets = pa.py_buffer((first * 4).astype(np.int32))
                 yield pa.record_batch([part["id"], pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, offsets, pa.py_buffer(values)])], ["id", "shingles"])
 
-    return docs.mapInArrow(each, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+    keyed = docs.withColumn("key", F.xxhash64("id"))
+    return keyed.mapInArrow(each, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
 
 
 def kept_shingles(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
@@ -168,34 +175,44 @@ def verify(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(each, f"a {kind}, b {kind}, same boolean")
 
 
-def near_links(texts: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Verified links (a, b) between different texts, enough to connect all texts that sketches bring together.
+def near_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(id, root) of all texts with near duplicates, from verified links between different texts.
 
     Texts that agree in a function form a bucket, and each is compared with the bucket's first text.
-    Where some differ from it, all of the bucket go on to smaller buckets that agree in the next
-    function as well, until every bucket is settled.  So no bucket, however large, is compared pair by pair.
+    If that leaves texts of a bucket unconnected, its texts go on to smaller buckets that agree in the
+    next function as well.  So no bucket, however large, is compared pair by pair.
     """
     rows = sketches.select("id", "sketch", F.posexplode("sketch").alias("function", "key"))
-    sizes = rows.groupBy("function", "key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    members = stored(rows.select("id", "function", "key").join(sizes, ["function", "key"]), "buckets")
-    sequences = texts.join(members.select("id").distinct(), "id", "left_semi")
-    sequences = stored(shingle_sequences(sequences.select("id", "text")), "shingles")
-    checked = None
-    for depth in range(1, FUNCTIONS + 1):
-        pairs = members.where("id != a").select("a", F.col("id").alias("b")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        new = stored(verify(pairs, sequences), "verified")
-        checked = new if checked is None else checked.unionByName(new)
-        unsettled = members.where("n > 2").join(checked.where("not same"), (members["a"] == checked["a"]) & (members["id"] == checked["b"]), "left_semi")
-        unsettled = unsettled.select("function", "key").distinct()
-        again = members.where("n > 2 and id != a").join(unsettled, ["function", "key"], "left_semi")
-        again = again.join(sketches.select("id", "sketch"), "id").select(
-            "id", "function", F.xxhash64("key", F.element_at("sketch", (F.col("function") + depth) % FUNCTIONS + 1)).alias("key"))
-        sizes = again.groupBy("function", "key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-        members = stored(again.join(sizes, ["function", "key"]), "buckets")
-        if depth == FUNCTIONS or members.isEmpty():
-            return checked.where("same").select("a", "b")
+    rows = rows.select("id", "function", "key", F.element_at("sketch", (F.col("function") + 1) % FUNCTIONS + 1).alias("next"))
+    members = stored(in_buckets(rows), "buckets")
+    wanted = KeyFilter(members.select(F.xxhash64("id").alias("key")).distinct(), FILTER_BITS)
+    sequences = stored(shingle_sequences(texts, wanted), "shingles")
+    checked = stored(verify(first_pairs(members), sequences), "verified")
+    roots = components(checked.where("same").select("a", "b"))
+    apart = unconnected(checked.where("not same").select("a", "b"), roots).withColumnRenamed("b", "id")
+    unsettled = members.where("n > 2").join(apart, ["a", "id"], "left_semi").select("function", "key").distinct()
+    again = members.where("id != a").join(unsettled, ["function", "key"], "left_semi")
+    again = in_buckets(again.select("id", "function", F.xxhash64("key", "next").alias("key")))
+    pairs = unconnected(first_pairs(again).join(checked, ["a", "b"], "left_anti"), roots)
+    more = verify(pairs, sequences).where("same").select("a", "b")
+    return components(more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+
+
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """Add the first text (a) and the number of texts (n) of each bucket, without buckets of one text."""
+    buckets = rows.groupBy("function", "key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return rows.join(buckets, ["function", "key"])
+
+
+def first_pairs(members: DataFrame) -> DataFrame:
+    return members.where("id != a").select("a", F.col("id").alias("b")).distinct()
+
+
+def unconnected(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose texts are not in one component yet."""
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    return pairs.where(~F.coalesce("root_a", "a").eqNullSafe(F.coalesce("root_b", "b"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,7 +225,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = stored(sketch(rows), "sketches")
     copies = sketches.groupBy("one", "two").agg(F.min(F.struct("id", "sketch")).alias("first"))
     copies = stored(copies.select("one", "two", F.col("first.id").alias("first"), F.col("first.sketch").alias("sketch")), "copies")
-    roots = components(near_links(rows, copies.select(F.col("first").alias("id"), "sketch")))
+    roots = near_classes(rows, copies.select(F.col("first").alias("id"), "sketch"))
     classes = copies.select("one", "two", "first").join(roots.withColumnRenamed("id", "first"), "first", "left")
     classes = classes.select("one", "two", F.coalesce("root", "first").alias("class"))
     found = sketches.select("id", "one", "two").join(classes, ["one", "two"]).select("id", "class")
