@@ -178,34 +178,45 @@ def verify(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
 def near_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """(id, root) of all texts with near duplicates, from verified links between different texts.
 
-    Texts that agree in a function form a bucket, and each is compared with the bucket's first text.
-    If that leaves texts of a bucket unconnected, its texts go on to smaller buckets that agree in the
-    next function as well.  So no bucket, however large, is compared pair by pair.
+    Texts that agree in a function form a bucket, and each is compared with two of the bucket's texts.
+    Where that leaves texts unconnected, the bucket's texts go on to smaller buckets that agree in two,
+    then four functions.  So no bucket, however large, is compared pair by pair.
     """
-    rows = sketches.select("id", "sketch", F.posexplode("sketch").alias("function", "key"))
-    rows = rows.select("id", "function", "key", F.element_at("sketch", (F.col("function") + 1) % FUNCTIONS + 1).alias("next"))
+    rows = sketches.select("id", "copies", "sketch", F.posexplode("sketch").alias("function", "key"))
+    following = [F.element_at("sketch", (F.col("function") + k) % FUNCTIONS + 1) for k in (1, 2, 3)]
+    rows = rows.select("id", "copies", "function", "key", F.xxhash64("key", following[0]).alias("two"), F.xxhash64("key", *following).alias("four"))
     members = stored(in_buckets(rows), "buckets")
     wanted = KeyFilter(members.select(F.xxhash64("id").alias("key")).distinct(), FILTER_BITS)
     sequences = stored(shingle_sequences(texts, wanted), "shingles")
-    checked = stored(verify(first_pairs(members), sequences), "verified")
+    checked = stored(verify(pairs_of(members), sequences), "verified")
     roots = components(checked.where("same").select("a", "b"))
-    apart = unconnected(checked.where("not same").select("a", "b"), roots).withColumnRenamed("b", "id")
-    unsettled = members.where("n > 2").join(apart, ["a", "id"], "left_semi").select("function", "key").distinct()
-    again = members.where("id != a").join(unsettled, ["function", "key"], "left_semi")
-    again = in_buckets(again.select("id", "function", F.xxhash64("key", "next").alias("key")))
-    pairs = unconnected(first_pairs(again).join(checked, ["a", "b"], "left_anti"), roots)
-    more = verify(pairs, sequences).where("same").select("a", "b")
-    return components(more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+    for key in ("two", "four"):
+        apart = unconnected(checked.where("not same").select("a", "b"), roots)
+        large = members.where("n > 2").select("function", "key", F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"))
+        unsettled = large.join(apart, ["a", "b"], "left_semi").select("function", "key").distinct()
+        again = members.drop("first", "common", "n").join(unsettled, ["function", "key"], "left_semi")
+        members = stored(in_buckets(again.withColumn("key", F.col(key))), "buckets")
+        pairs = unconnected(pairs_of(members).join(checked, ["a", "b"], "left_anti"), roots)
+        checked = checked.unionByName(stored(verify(pairs, sequences), "verified"))
+    return components(checked.where("same").select("a", "b"))
 
 
 def in_buckets(rows: DataFrame) -> DataFrame:
-    """Add the first text (a) and the number of texts (n) of each bucket, without buckets of one text."""
-    buckets = rows.groupBy("function", "key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(buckets, ["function", "key"])
+    """Add each bucket's number of texts (n) and two of its texts; buckets of one text are left out.
+
+    `first` is the first in an order that each function has for itself, so that a text that differs from
+    it meets others in its other buckets.  `common` has the most copies: others often derive from it.
+    """
+    first = F.min_by("id", F.xxhash64("id", "function", "key"))
+    common = F.max_by("id", F.col("copies") + F.xxhash64("id") / 2.0**64)
+    buckets = rows.groupBy("function", "key").agg(first.alias("first"), common.alias("common"), F.count("*").alias("n"))
+    return rows.join(buckets.where("n > 1"), ["function", "key"])
 
 
-def first_pairs(members: DataFrame) -> DataFrame:
-    return members.where("id != a").select("a", F.col("id").alias("b")).distinct()
+def pairs_of(members: DataFrame) -> DataFrame:
+    """Different pairs (a, b), a < b, of a text and one of its bucket's two."""
+    pairs = members.select("id", F.explode(F.array("first", "common")).alias("other")).where("id != other")
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def unconnected(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -223,9 +234,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stored(sketch(rows), "sketches")
-    copies = sketches.groupBy("one", "two").agg(F.min(F.struct("id", "sketch")).alias("first"))
-    copies = stored(copies.select("one", "two", F.col("first.id").alias("first"), F.col("first.sketch").alias("sketch")), "copies")
-    roots = near_classes(rows, copies.select(F.col("first").alias("id"), "sketch"))
+    copies = sketches.groupBy("one", "two").agg(
+        F.min("id").alias("first"), F.first("sketch").alias("sketch"), F.count("*").alias("copies"))
+    copies = stored(copies, "copies")
+    roots = near_classes(rows, copies.select(F.col("first").alias("id"), "copies", "sketch"))
     classes = copies.select("one", "two", "first").join(roots.withColumnRenamed("id", "first"), "first", "left")
     classes = classes.select("one", "two", F.coalesce("root", "first").alias("class"))
     found = sketches.select("id", "one", "two").join(classes, ["one", "two"]).select("id", "class")
