@@ -201,7 +201,9 @@ def scan_series(
     span = F.greatest(
         F.ceil((F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1) / nblocks), F.lit(1)
     ).cast("long")
-    spans = pre.select(*ikeys, F.col("_lo").cast("long").alias("_lo"), span.alias("_span"))
+    # A shuffle right below the join lets adaptive execution split the partition of a hot series.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = pre.select(*ikeys, F.col("_lo").cast("long").alias("_lo"), span.alias("_span")).repartition(partitions)
 
     blocked = (
         base.join(spans, on=ikeys)

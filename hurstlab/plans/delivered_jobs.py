@@ -20,7 +20,7 @@ from hurstlab.sources.profiles import valid_profiles
 from hurstlab.sources.tables import read_table
 
 
-def power_law_fit(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def power_law_fit(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Power-law fit of every point set of ``loglog_points``, with and without intercept.
 
     Every row counts, repeats included; base 2.  Columns ``fit_id, n_points,
@@ -54,7 +54,7 @@ def _fluctuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return one.select("curve_id", "scale_idx", "r.*")
 
 
-def fluctuation_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def fluctuation_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``curve_id, n_scales, hurst, mse, r2``: power-law fit of delivered F2 against scale."""
     rows = _fluctuation_rows(spark, data_dir)
     agg = rows.groupBy("curve_id").agg(*power_law_aggregates(F.col("scale"), F.col("f2"), F.lit(2.0)))
@@ -69,7 +69,7 @@ def fluctuation_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6
     return round_doubles(out, digits)
 
 
-def fluctuation_spectrum(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def fluctuation_spectrum(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Generalised Hurst exponents and spectrum of every delivered fluctuation curve.
 
     A curve's q grid has as many points as its longest ``fq`` list.  A curve is
@@ -130,11 +130,11 @@ def _profile_analysis(spark: SparkSession, data_dir: str):
     return analyze_profile(points, "profile_id", DEFAULT_PARAMS)
 
 
-def profile_fluctuation_table(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def profile_fluctuation_table(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``profile_id, scale_idx, scale, n_segments, f2, fq`` of every valid delivered profile."""
     return round_doubles(_profile_analysis(spark, data_dir).out("fluctuations"), digits)
 
 
-def profile_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def profile_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``profile_id, n, n_scales, hurst, mse, r2, width`` of every valid delivered profile."""
     return round_doubles(_profile_analysis(spark, data_dir).out("results"), digits)

@@ -23,13 +23,13 @@ def events_analysis_plan(events: DataFrame, keys=(), params: AnalysisParams = DE
     )
 
 
-def events_analysis(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def events_analysis(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``n, n_scales, hurst, mse, r2, width`` of all event values as one series, default parameters."""
     a = events_analysis_plan(read_table(spark, data_dir, "events"))
     return round_doubles(a.out("results").select(*RESULT_COLUMNS), digits)
 
 
-def events_spectrum(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def events_spectrum(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``q_idx, q, h, tau, alpha, f_alpha`` of the whole event-value series (alpha NULL at the last q)."""
     a = events_analysis_plan(read_table(spark, data_dir, "events"))
     k = a.ikeys
@@ -38,25 +38,25 @@ def events_spectrum(spark: SparkSession, data_dir: str, digits: int | None = 6)
     return round_doubles(out.select("q_idx", "q", "h", "tau", "alpha", "f_alpha"), digits)
 
 
-def events_type_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def events_type_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """One series per ``event_type`` (NULL is its own type), short scale grid 16 .. 128."""
     a = events_analysis_plan(read_table(spark, data_dir, "events"), ["event_type"], AnalysisParams(**SHORT_SCALES))
     return round_doubles(a.out("results"), digits)
 
 
-def events_user_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def events_user_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """One short series per ``user_id`` (NULL is its own user), small scale grid 4 .. 32."""
     a = events_analysis_plan(read_table(spark, data_dir, "events"), ["user_id"], AnalysisParams(**SMALL_SCALES))
     return round_doubles(a.out("results"), digits)
 
 
-def order_price_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def order_price_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``n, n_scales, hurst, mse, r2, width`` of order total prices in order-key order."""
     a = analyze(read_table(spark, data_dir, "orders"), [], "o_orderkey", "o_totalprice", DEFAULT_PARAMS)
     return round_doubles(a.out("results").select(*RESULT_COLUMNS), digits)
 
 
-def events_short_scale_analysis(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def events_short_scale_analysis(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """All event values as one series on the short scale grid 16 .. 128 (fits a thousand events)."""
     a = events_analysis_plan(read_table(spark, data_dir, "events"), params=AnalysisParams(**SHORT_SCALES))
     return round_doubles(a.out("results").select(*RESULT_COLUMNS), digits)

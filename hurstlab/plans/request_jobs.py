@@ -153,7 +153,7 @@ def requested_analysis_plan(requests: DataFrame, samples: DataFrame) -> tuple[An
     return Analysis([*scan.keys, *PARAM_COLUMNS], ikeys, params, stats, profile), valid
 
 
-def requested_analysis(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def requested_analysis(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``request_id, series_id, n, n_scales, hurst, mse, r2, width`` per valid request of a known series.
 
     Each request uses its own grids, penalty, log base and intercept choice.
@@ -180,7 +180,7 @@ def merge_latest(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest.select(SERIES_KEY, "r.*")
 
 
-def latest_result_per_series(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def latest_result_per_series(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Per series, the result of its latest valid request (see :func:`merge_latest`)."""
     requests = read_table(spark, data_dir, "analysis_requests")
     res = requested_analysis(spark, data_dir, digits)

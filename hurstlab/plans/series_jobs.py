@@ -56,19 +56,19 @@ def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_keys(out, scan.keys)
 
 
-def series_stats(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def series_stats(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, n, n_bad, mean`` over all readings of every series."""
     a = samples_analysis(readings(spark, data_dir))
     return round_doubles(a.out("stats"), digits)
 
 
-def center_series(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def center_series(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, idx, centered``; bad series give no rows."""
     a = samples_analysis(readings(spark, data_dir))
     return round_doubles(decode_keys(a.profile.select(*a.ikeys, "idx", "centered"), a.keys), digits)
 
 
-def build_profile(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def build_profile(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, idx, profile``: running sum of mean-centred values; bad series give no rows."""
     a = samples_analysis(readings(spark, data_dir))
     return round_doubles(decode_keys(a.profile.select(*a.ikeys, "idx", "profile"), a.keys), digits)
@@ -79,38 +79,38 @@ def segment_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples_analysis(readings(spark, data_dir)).out("bounds")
 
 
-def assign_segments(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def assign_segments(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, scale_idx, scale, segment, pos, idx, profile`` for points in full segments."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("assigned"), digits)
 
 
-def segment_trend(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def segment_trend(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, scale_idx, scale, segment, slope, level, intercept`` (default penalty)."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("trend"), digits)
 
 
-def segment_rms(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def segment_rms(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, scale_idx, scale, segment, rms`` (default penalty)."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("rms"), digits)
 
 
-def fluctuation_f2(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def fluctuation_f2(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, scale_idx, scale, n_segments, f2`` at every scale with a full segment."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("f2"), digits)
 
 
-def fluctuation_fq(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def fluctuation_fq(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, scale_idx, scale, q_idx, q, fq`` for every default q."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("fq"), digits)
 
 
-def fluctuation_f0(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def fluctuation_f0(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, scale_idx, scale, f0``: the geometric-mean fluctuation."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("f0"), digits)
 
 
 def fluctuation_table(
-    spark: SparkSession, data_dir: str, digits: int | None = 6, output: str | None = None
+    spark: SparkSession, data_dir: str, digits: int | None = None, output: str | None = None
 ) -> DataFrame:
     """``series_id, scale_idx, scale, n_segments, f2, fq``: one record per scale, ``fq`` in q order.
 
@@ -123,43 +123,43 @@ def fluctuation_table(
     return out
 
 
-def hurst_exponent(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def hurst_exponent(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, n, n_scales, hurst, mse, r2`` for every series."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("hurst"), digits)
 
 
-def generalized_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def generalized_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, q_idx, q, h`` for every series and default q."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("generalized_hurst"), digits)
 
 
-def mass_exponent(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def mass_exponent(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, q_idx, q, h, tau`` with ``tau = q*h - 1``."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("mass_exponent"), digits)
 
 
-def singularity_strength(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def singularity_strength(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, q_idx, q, h, tau, alpha`` for every q but the last."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("strength"), digits)
 
 
-def singularity_spectrum(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def singularity_spectrum(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, q_idx, q, alpha, f_alpha``: the multifractal spectrum points."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("spectrum"), digits)
 
 
-def spectral_width(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def spectral_width(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, width``: greatest minus least alpha."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("width"), digits)
 
 
-def spectrum_summary(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def spectrum_summary(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, n, n_scales, width, spectrum`` with the spectrum ordered by q."""
     return round_doubles(samples_analysis(readings(spark, data_dir)).out("summary"), digits)
 
 
 def analyze_series(
-    spark: SparkSession, data_dir: str, digits: int | None = 6, output: str | None = None
+    spark: SparkSession, data_dir: str, digits: int | None = None, output: str | None = None
 ) -> DataFrame:
     """``series_id, n, n_scales, hurst, mse, r2, width``: the default analysis of every series."""
     out = round_doubles(samples_analysis(readings(spark, data_dir)).out("results"), digits)
@@ -169,13 +169,13 @@ def analyze_series(
     return out
 
 
-def least_squares_analysis(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def least_squares_analysis(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """As :func:`analyze_series` with unpenalised (least-squares) detrending."""
     a = samples_analysis(readings(spark, data_dir), DEFAULT_PARAMS.with_(reg_param=0.0))
     return round_doubles(a.out("results"), digits)
 
 
-def penalty_sensitivity(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def penalty_sensitivity(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """How much the default penalty moves the Hurst exponent and width against least squares."""
     samples = readings(spark, data_dir)
     d = samples_analysis(samples).out("results").select(
@@ -196,13 +196,13 @@ def penalty_sensitivity(spark: SparkSession, data_dir: str, digits: int | None =
     return round_doubles(out, digits)
 
 
-def wide_q_spectrum(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def wide_q_spectrum(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Spectrum summary of every series on the wide q grid (-10, 10, 101)."""
     a = samples_analysis(readings(spark, data_dir), DEFAULT_PARAMS.with_(**WIDE_Q))
     return round_doubles(a.out("summary"), digits)
 
 
-def integrated_series_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def integrated_series_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Hurst exponent of each series and of its own profile taken as a new series.
 
     For noise-like series the profile is a walk and the shift is near 1.
@@ -221,7 +221,7 @@ def integrated_series_hurst(spark: SparkSession, data_dir: str, digits: int | No
     return round_doubles(out, digits)
 
 
-def hurst_by_day(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def hurst_by_day(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """``series_id, day, n, n_scales, hurst, mse, r2``: each UTC day of a series analysed alone.
 
     Short scale grid 16 .. 128 (7 points); a day is ordered by ``seq``.
@@ -231,7 +231,7 @@ def hurst_by_day(spark: SparkSession, data_dir: str, digits: int | None = 6) ->
     return round_doubles(a.out("hurst"), digits)
 
 
-def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Hurst exponent over windows of 4096 consecutive readings, stepping 1024.
 
     Windows start at idx 0, 1024, ... while ``start + 4096 <= n``; each window is
@@ -275,7 +275,7 @@ def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = 6) ->
     return round_doubles(out, digits)
 
 
-def late_data_impact(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def late_data_impact(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Per series, how readings that landed over an hour late change the Hurst exponent."""
     samples = readings(spark, data_dir)
     all_ = samples_analysis(samples).out("hurst").select(SERIES_KEY, F.col("hurst").alias("hurst_all"))
@@ -301,7 +301,7 @@ def late_data_impact(spark: SparkSession, data_dir: str, digits: int | None = 6)
 
 
 def analysis_to_tables(
-    spark: SparkSession, data_dir: str, output: str | None = None, digits: int | None = 6
+    spark: SparkSession, data_dir: str, output: str | None = None, digits: int | None = None
 ) -> DataFrame:
     """Run the analysis once and write three tables under ``output``.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hurstlab.sources.uploads import NUMBER_PATTERN
+
 # Text of a profile file's name that carries the profile id.
 PROFILE_ID_PATTERN = r"profile_id=(-?[0-9]+)"
 
@@ -58,8 +60,9 @@ def read_profile_csv(
         .where(~F.col("file_path").rlike(r"(^|/)[._][^/]*$"))
     )
     fields = F.split(F.col("line"), ",", -1)
-    idx = F.trim(fields.getItem(0)).try_cast("bigint")
-    yval = F.trim(F.element_at(fields, 2)).try_cast("double")
+    first, last = F.trim(fields.getItem(0)), F.trim(F.element_at(fields, 2))
+    idx = F.when(first.rlike(r"\A[+-]?[0-9]+\z"), first.try_cast("bigint"))
+    yval = F.when(last.rlike(NUMBER_PATTERN), last.try_cast("double"))
     ok = (F.size(fields) == 2) & idx.isNotNull() & yval.isNotNull()
     parsed = text.select(
         "file_path",
