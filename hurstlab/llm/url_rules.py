@@ -17,6 +17,7 @@ SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "b
 
 SUPPORT = 0.002
 CONFIDENCE = 0.5
+LIFT = 1.2
 LEAST_ADDRESSES = 10
 BAD = "label:bad"
 
@@ -53,13 +54,13 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     """(url, bad) -> token combinations that go with bad addresses: tokens, confidence.
 
     A combination must hold for LEAST_ADDRESSES bad addresses, for `support` of all, and be bad at
-    least as often as `confidence`.  Addresses without a label take no part.
+    least as often as `confidence`, and LIFT times as often as addresses at large.  Addresses without a label take no part.
     """
     known = labelled.where("bad is not null").withColumn("tokens", tokens_of(F.col("url")))
     items = known.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items"))
     n = items.count()
     model = FPGrowth(minSupport=min(1.0, max(support, LEAST_ADDRESSES / max(n, 1))), minConfidence=confidence).fit(items)
-    rules = model.associationRules.where(F.element_at("consequent", 1) == BAD)
+    rules = model.associationRules.where((F.element_at("consequent", 1) == BAD) & (F.col("lift") >= LIFT))
     return rules.select(F.array_sort("antecedent").alias("tokens"), "confidence")
 
 
