@@ -20,21 +20,32 @@ from hurstlab.session import get_session
 from hurstlab.sources.uploads import read_text_files
 
 
+def _boolean(text: str) -> bool:
+    choices = {"true": True, "yes": True, "1": True, "false": False, "no": False, "0": False}
+    if text.lower() not in choices:
+        raise argparse.ArgumentTypeError(f"expected true or false, not {text!r}")
+    return choices[text.lower()]
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m hurstlab", description=__doc__.splitlines()[0])
     p.add_argument("input", help="folder (or file) of uploaded text files")
     p.add_argument("output", help="where the Parquet results are written (replaced)")
     base = DEFAULT_PARAMS.with_(**WIDE_Q)
     for f in dataclasses.fields(base):
-        kind = (lambda s: s.lower() in ("1", "true", "yes")) if f.type in (bool, "bool") else type(getattr(base, f.name))
+        kind = _boolean if f.type in (bool, "bool") else type(getattr(base, f.name))
         p.add_argument("--" + f.name.replace("_", "-"), type=kind, default=getattr(base, f.name))
     return p
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     names = [f.name for f in dataclasses.fields(DEFAULT_PARAMS)]
-    params = DEFAULT_PARAMS.with_(**{n: getattr(args, n) for n in names})
+    try:
+        params = DEFAULT_PARAMS.with_(**{n: getattr(args, n) for n in names})
+    except ValueError as e:
+        parser.error(str(e))
     spark = get_session()
     analyze_uploads(spark, read_text_files(spark, args.input), args.output, params)
 

@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from hurstlab.functions.paramcols import Params, with_params, zero_residual_threshold
 
 SCALE_KEYS = ("scale_idx", "scale")
+# Segment numbers are generated in runs of this many, so no array holds all segments of a long series.
+SEGMENT_RUN = 1 << 15
 
 
 def segment_bounds(stats: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
@@ -45,13 +47,20 @@ def segment_bounds(stats: DataFrame, ikeys: Sequence[str], params: Params) -> Da
     df, cols = with_params(stats.select(*ikeys, "n"), params, ["scales"])
     exploded = df.select(*ikeys, "n", F.posexplode(cols["scales"]).alias("scale_idx", "scale"))
     full = exploded.where(F.col("scale") <= F.col("n"))
-    segs = full.select(
+    last = F.expr("n div scale") - 1
+    runs = full.select(
         *ikeys,
         "scale_idx",
         "scale",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.expr("n div scale") - 1)).alias(
-            "segment"
-        ),
+        last.alias("_last"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / SEGMENT_RUN))).alias("_run"),
+    )
+    first = F.col("_run") * SEGMENT_RUN
+    segs = runs.select(
+        *ikeys,
+        "scale_idx",
+        "scale",
+        F.explode(F.sequence(first, F.least(first + SEGMENT_RUN - 1, F.col("_last")))).alias("segment"),
     )
     return segs.select(
         *ikeys,
@@ -63,15 +72,18 @@ def segment_bounds(stats: DataFrame, ikeys: Sequence[str], params: Params) -> Da
     )
 
 
-def assign_segments(profile: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
+def assign_segments(profile: DataFrame, ikeys: Sequence[str], params: Params | None = None) -> DataFrame:
     """Place every profile point into its segment at each scale, dropping incomplete tails.
 
     Input ``keys, idx, profile`` with ``idx`` gap-free from 0 and, optionally, the
-    series length ``n``.  Output ``keys, scale_idx, scale, segment, pos, idx, profile``.
+    series length ``n``.  Without ``params`` the profile has a ``scales`` column.  Output ``keys, scale_idx, scale, segment, pos, idx, profile``.
     """
     has_n = "n" in profile.columns
-    base = profile.select(*ikeys, "idx", "profile", *(["n"] if has_n else []))
-    df, cols = with_params(base, params, ["scales"])
+    if params is None:
+        df, cols = profile, {"scales": F.col("scales")}
+    else:
+        base = profile.select(*ikeys, "idx", "profile", *(["n"] if has_n else []))
+        df, cols = with_params(base, params, ["scales"])
     out = df.select(
         *ikeys,
         "idx",

@@ -35,11 +35,21 @@ MAX_BLOCKS_PER_SERIES = 1 << 20
 EXACT_SUM_TYPE = T.DecimalType(38, 18)
 # The mean as a decimal for exact block offsets, and block row counts.
 MEAN_TYPE = T.DecimalType(26, 18)
+# Sums below SMALL_SUM are divided with 28 decimals, so that means in small units keep their digits.
+SMALL_SUM_TYPE = T.DecimalType(38, 28)
+SMALL_SUM = 10**9
 COUNT_TYPE = T.DecimalType(12, 0)
 
 BLOCK = "_block"
 
 
+def exact_mean(total: Column, n: Column) -> Column:
+    """``total / n`` of an exact decimal sum, divided as decimals and rounded to double once."""
+    n = n.cast(COUNT_TYPE)
+    small = (total.try_cast(SMALL_SUM_TYPE) / n).cast("double")
+    return F.when(F.abs(total) < SMALL_SUM, small).otherwise((total / n).cast("double"))
+
+
 def _order_columns(order_by: str, tie_break: Sequence[Column]) -> list[Column]:
     return [F.col(order_by).asc(), *tie_break]
 
@@ -145,7 +155,7 @@ def _block_table(blocked: DataFrame, ikeys: list[str], value: str) -> DataFrame:
     exact_ok = (F.col("_all_exact") == 1) & F.col("_tdsum").isNotNull()
     mean = F.when(
         F.col("n_bad") == 0,
-        F.when(exact_ok, F.col("_tdsum").cast("double") / F.col("n")).otherwise(F.col("_tfsum") / F.col("n")),
+        F.when(exact_ok, exact_mean(F.col("_tdsum"), F.col("n"))).otherwise(F.col("_tfsum") / F.col("n")),
     )
     t = t.withColumn("mean", mean).withColumn("_exact", exact_ok)
     mean_dec = F.col("mean").try_cast(MEAN_TYPE)

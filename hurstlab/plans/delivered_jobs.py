@@ -17,7 +17,7 @@ from hurstlab.operators.analysis import analyze_profile
 from hurstlab.operators.fit import power_law_aggregates, power_law_estimates
 from hurstlab.params import DEFAULT_PARAMS
 from hurstlab.sources.profiles import valid_profiles
-from hurstlab.sources.tables import read_table
+from hurstlab.sources.tables import output_dir, read_table, written
 
 
 def power_law_fit(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
@@ -119,9 +119,16 @@ def fluctuation_spectrum(spark: SparkSession, data_dir: str, digits: int | None
     return round_doubles(out, digits)
 
 
-def from_profile(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
-    """``profile_id, idx, profile``: points of every valid delivered profile, values unchanged."""
-    points, _ = valid_profiles(read_table(spark, data_dir, "profile_points"))
+def from_profile(
+    spark: SparkSession, data_dir: str, digits: int | None = None, rejected: str | None = None
+) -> DataFrame:
+    """``profile_id, idx, profile``: points of every valid delivered profile, values unchanged.
+
+    Rejected profiles are listed, with the reason, in the table ``rejected``
+    (default: a new folder per run).
+    """
+    points, bad = valid_profiles(read_table(spark, data_dir, "profile_points"))
+    written(bad, output_dir(spark, rejected, "rejected_profiles"))
     return round_doubles(points, digits)
 
 

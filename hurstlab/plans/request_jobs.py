@@ -1,12 +1,14 @@
 """Jobs over analysis requests: each asks to analyse one series with its own parameters.
 
 NULL parameters take the defaults.  Requests for the same series with the same
-effective parameters share one computation: the profile of each series is
-built once, then paired with each distinct parameter set asked for it.
+effective parameters share one computation, and all requests for a series share
+its profile and the segment moments at each distinct scale.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ from hurstlab.params import (
     DEFAULT_SCALE_MIN,
 )
 from hurstlab.plans.series_jobs import SERIES_KEY, readings
-from hurstlab.operators.series import BLOCK, scan_series
-from hurstlab.sources.tables import read_table
+from hurstlab.operators.segments import assign_segments, segment_moments
+from hurstlab.operators.series import BLOCK, SeriesScan, scan_series
+from hurstlab.sources.tables import output_dir, read_table, written
 
 # Effective parameter columns of a request, their types and defaults.
 PARAM_DEFAULTS = {
@@ -126,42 +129,61 @@ def parameter_table(param_sets: DataFrame) -> KeyedParams:
     return KeyedParams(table, tuple(keys))
 
 
-def requested_analysis_plan(requests: DataFrame, samples: DataFrame) -> tuple[Analysis, DataFrame]:
-    """The analysis of every (series, parameter set) asked for by a valid request of a known series."""
-    valid = resolve_requests(requests, samples).where(F.col("valid") & F.col("known_series"))
-    param_sets = valid.select(SERIES_KEY, *PARAM_COLUMNS).distinct()
+def requested_moments(scan: SeriesScan, wanted: DataFrame) -> DataFrame:
+    """Segment moments of every (series, parameter set), computed once per series and distinct scale.
+
+    ``wanted`` has the series keys, the parameter columns and their ``scales``.
+    The scales of a series join at block level (a table of blocks, not readings),
+    so the profile keeps its partitioning and a much-requested series stays spread.
+    """
+    by_scale = wanted.select(*scan.ikeys, *PARAM_COLUMNS, F.posexplode("scales").alias("scale_idx", "scale"))
+    scales = by_scale.groupBy(*scan.ikeys).agg(F.array_sort(F.collect_set("scale")).alias("scales"))
+    good_blocks = scan.blocks.where((F.col("n_bad") == 0) & F.col("mean").isNotNull())
+    block_scales = good_blocks.select(*scan.ikeys, BLOCK).join(scales, scan.ikeys)
+    profile = scan.profile().select(*scan.ikeys, BLOCK, "idx", "profile", "n").join(
+        block_scales.hint("shuffle_hash"), [*scan.ikeys, BLOCK]
+    )
+    moments = segment_moments(assign_segments(profile, scan.ikeys), scan.ikeys)
+    return moments.drop("scale_idx").join(by_scale, [*scan.ikeys, "scale"])
+
+
+def requested_analysis_plan(param_sets: DataFrame, params: KeyedParams, samples: DataFrame) -> Analysis:
+    """The analysis of every (series, parameter set) of ``param_sets``."""
     scan = scan_series(samples, SERIES_KEY, "seq", "value", dedup_on=["sample_id"])
     flag = null_flag(SERIES_KEY)
     if flag in scan.ikeys:
         param_sets = param_sets.withColumn(flag, F.lit(False))
-    ikeys = [*scan.ikeys, *PARAM_COLUMNS]
-    # Pair each block with its series' parameter sets (a table of blocks, not
-    # readings) and join the profile on (series, block): the profile keeps its
-    # partitioning, so a series asked for by many requests is not funnelled
-    # into one task.  Only good series have profile rows; filtering on n_bad
-    # and mean also lets this branch reuse the profile's block aggregate.
-    good_blocks = scan.blocks.where((F.col("n_bad") == 0) & F.col("mean").isNotNull())
-    block_params = good_blocks.select(*scan.ikeys, BLOCK).join(param_sets, scan.ikeys)
-    profile = (
-        scan.profile()
-        .select(*scan.ikeys, BLOCK, "idx", "profile", "n")
-        .join(block_params.hint("shuffle_hash"), [*scan.ikeys, BLOCK])
-        .drop(BLOCK)
-    )
     stats = scan.stats.join(param_sets, scan.ikeys)
-    params = parameter_table(param_sets)
-    return Analysis([*scan.keys, *PARAM_COLUMNS], ikeys, params, stats, profile), valid
+    a = Analysis([*scan.keys, *PARAM_COLUMNS], [*scan.ikeys, *PARAM_COLUMNS], params, stats, None)
+    a.__dict__["moments"] = requested_moments(
+        scan, param_sets.join(params.df.select(*PARAM_COLUMNS, "scales"), list(PARAM_COLUMNS))
+    )
+    return a
 
 
-def requested_analysis(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
+def requested_analysis(
+    spark: SparkSession, data_dir: str, digits: int | None = None, output: str | None = None
+) -> DataFrame:
     """``request_id, series_id, n, n_scales, hurst, mse, r2, width`` per valid request of a known series.
 
     Each request uses its own grids, penalty, log base and intercept choice.
+    Tables written under ``output`` (default: a new folder per run): ``results``;
+    ``requests`` with the effective parameters, and the reason where a request
+    is rejected; and ``parameters`` with the grids of each distinct set.
     """
-    a, valid = requested_analysis_plan(read_table(spark, data_dir, "analysis_requests"), readings(spark, data_dir))
-    res = a.out("results")
+    out_dir = output_dir(spark, output, "requested_analysis")
+    samples = readings(spark, data_dir)
+    requests = written(
+        resolve_requests(read_table(spark, data_dir, "analysis_requests"), samples), os.path.join(out_dir, "requests")
+    )
+    valid = requests.where(F.col("valid") & F.col("known_series"))
+    param_sets = valid.select(SERIES_KEY, *PARAM_COLUMNS).distinct()
+    params = parameter_table(param_sets)
+    params = KeyedParams(written(params.df, os.path.join(out_dir, "parameters")), params.keys)
+    res = requested_analysis_plan(param_sets, params, samples).out("results")
     out = valid.select("request_id", SERIES_KEY, *PARAM_COLUMNS).join(res, [SERIES_KEY, *PARAM_COLUMNS])
-    return round_doubles(out.select("request_id", SERIES_KEY, *RESULT_COLUMNS), digits)
+    out = round_doubles(out.select("request_id", SERIES_KEY, *RESULT_COLUMNS), digits)
+    return written(out, os.path.join(out_dir, "results"))
 
 
 def merge_latest(table: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -180,9 +202,25 @@ def merge_latest(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest.select(SERIES_KEY, "r.*")
 
 
-def latest_result_per_series(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
-    """Per series, the result of its latest valid request (see :func:`merge_latest`)."""
+def upsert_latest(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
+    """Add request results to the stored table ``table_dir`` and return its current rows.
+
+    The table keeps every merged batch, and its current row per series is that
+    of :func:`merge_latest`.  A merge only adds files, so one that is cut short
+    or repeated does no harm.
+    """
+    batch.select(*RESULT_TABLE_COLUMNS).write.mode("append").parquet(table_dir)
+    return merge_latest(None, spark.read.parquet(table_dir))
+
+
+def latest_result_per_series(
+    spark: SparkSession, data_dir: str, digits: int | None = None, table: str | None = None
+) -> DataFrame:
+    """Per series, the result of its latest valid request, merged into the stored results ``table``.
+
+    Without ``table`` a new one is begun (see :func:`upsert_latest`).
+    """
     requests = read_table(spark, data_dir, "analysis_requests")
     res = requested_analysis(spark, data_dir, digits)
     when = requests.dropDuplicates(["request_id"]).select("request_id", "requested_at")
-    return merge_latest(None, res.join(when, "request_id"))
+    return upsert_latest(spark, res.join(when, "request_id"), output_dir(spark, table, "latest_results"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, out: str | None, name: str) -> str:
-    """``out`` when given, else ``<shared folder>/<name>``."""
+    """``out`` when given, else a new folder of this run, ``<shared folder>/<name>-<unique>``."""
     if out:
         return out
-    return os.path.join(shared_dir(spark), name)
+    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, replacing an earlier table there, and return the written table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
