@@ -27,6 +27,10 @@ from hurstlab.functions.paramcols import Params, with_params
 from hurstlab.operators.segments import SCALE_KEYS
 
 FIT_COLUMNS = ("n_points", "slope", "intercept", "r2", "mse")
+CROSSOVER_COLUMNS = ("crossover_scale", "hurst_short", "hurst_long", "slope_change")
+# Each side of a crossover is fitted over at least this many scales; slope changes this close are equal.
+CROSSOVER_MIN_POINTS = 4
+CROSSOVER_TIE = 1e-9
 
 
 def _valid_point(x: Column, y: Column) -> Column:
@@ -91,6 +95,39 @@ def power_law_fit(
     return agg.select(*keys, *[est[c].cast("long" if c == "n_points" else "double").alias(c) for c in FIT_COLUMNS])
 
 
+def crossovers(f2: DataFrame, ikeys: Sequence[str], n_scales: int) -> DataFrame:
+    """Where F2 against scale bends most: ``keys, crossover_scale, hurst_short, hurst_long, slope_change``.
+
+    Every scale with enough scales on both sides is a candidate.  One power law is
+    fitted up to it and one from it on; the greatest change of slope wins, and
+    the smaller scale among equals.
+    """
+    k, side = F.col("_k"), F.col("_side")
+    first, last = CROSSOVER_MIN_POINTS - 1, n_scales - CROSSOVER_MIN_POINTS
+    pts = f2.select(*ikeys, *SCALE_KEYS, "f2", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_k"))
+    pts = pts.withColumn("_side", F.explode(F.array(F.lit("short"), F.lit("long")))).where(
+        F.when(side == "short", F.col("scale_idx") <= k).otherwise(F.col("scale_idx") >= k)
+    )
+    # The candidate scale is the last one of the short side.
+    ends = pts.groupBy(*ikeys, "_k", "_side").agg(
+        F.max("scale").alias("_end"), *power_law_aggregates(F.col("scale").cast("double"), F.col("f2"), F.lit(2.0))
+    )
+    slopes = ends.select(*ikeys, "_k", "_side", "_end", power_law_estimates(F.lit(True))["slope"].alias("_slope"))
+    both = slopes.groupBy(*ikeys, "_k").agg(
+        F.max(F.when(side == "short", F.col("_end"))).cast("int").alias("crossover_scale"),
+        F.max(F.when(side == "short", F.col("_slope"))).alias("hurst_short"),
+        F.max(F.when(side == "long", F.col("_slope"))).alias("hurst_long"),
+    )
+    both = both.withColumn("slope_change", F.col("hurst_long") - F.col("hurst_short"))
+    # A handful of candidates per series, in order of scale.
+    per_series = both.where(F.col("slope_change").isNotNull()).groupBy(*ikeys).agg(
+        F.array_sort(F.collect_list(F.struct("_k", *CROSSOVER_COLUMNS))).alias("_all"),
+        F.max(F.abs("slope_change")).alias("_most"),
+    )
+    best = F.filter("_all", lambda c: F.abs(c["slope_change"]) >= F.col("_most") - CROSSOVER_TIE)[0]
+    return per_series.select(*ikeys, best.alias("_best")).select(*ikeys, *[f"_best.{c}" for c in CROSSOVER_COLUMNS])
+
+
 def n_scales_column(n: Column, scales: Column) -> Column:
     """Number of grid scales with at least one full segment (scale <= n)."""
     return F.size(F.filter(scales, lambda s: s <= n)).cast("int")

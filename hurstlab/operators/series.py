@@ -89,9 +89,9 @@ class SeriesScan:
         info = info.select(*self.block_keys, *cols)
         return self.blocked.join(info.hint("shuffle_hash"), on=self.block_keys)
 
-    def indexed(self) -> DataFrame:
-        """Every reading with ``idx`` = 0 .. n-1 in order, bad series included."""
-        local = self._with_blocks(["_before"], good_only=False)
+    def indexed(self, good_only: bool = False) -> DataFrame:
+        """Every reading with ``idx`` = 0 .. n-1 in order; with ``good_only`` no bad series, and its length ``n``."""
+        local = self._with_blocks(["_before", "n"] if good_only else ["_before"], good_only)
         rn = F.row_number().over(self._local_window())
         return local.withColumn("idx", (F.col("_before") + rn - 1).cast("long")).drop("_before")
 

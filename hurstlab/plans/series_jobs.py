@@ -17,6 +17,7 @@ from hurstlab.functions.columns import round_doubles, utc_day
 from hurstlab.functions.keys import decode_keys
 from hurstlab.functions.paramcols import literal_columns
 from hurstlab.operators.analysis import Analysis, analyze, analyze_profile
+from hurstlab.operators.fit import CROSSOVER_COLUMNS, crossovers
 from hurstlab.operators.series import scan_series
 from hurstlab.params import DEFAULT_PARAMS, SHORT_SCALES, WIDE_Q, AnalysisParams
 from hurstlab.sources.tables import output_dir, read_table
@@ -231,8 +232,8 @@ def hurst_by_day(spark: SparkSession, data_dir: str, digits: int | None = None)
     return round_doubles(a.out("hurst"), digits)
 
 
-def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
-    """Hurst exponent over windows of 4096 consecutive readings, stepping 1024.
+def rolling_analysis(samples: DataFrame) -> tuple[Analysis, DataFrame]:
+    """The analysis of windows of 4096 consecutive readings, stepping 1024, and each window's extent.
 
     Windows start at idx 0, 1024, ... while ``start + 4096 <= n``; each window is
     its own series with its own mean and profile.  Bad series give no rows.
@@ -241,9 +242,9 @@ def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = None)
     window (a partition of exactly 4096 rows) and feeds the profile analysis
     directly, without a second series scan.
     """
-    scan = scan_series(readings(spark, data_dir), SERIES_KEY, "seq", "value", dedup_on=["sample_id"])
-    good = scan.stats.where(F.col("n_bad") == 0).select(*scan.ikeys, "n")
-    idx = decode_keys(scan.indexed().join(good, on=scan.ikeys), scan.keys)
+    # Copies are equal in every column, so ts only rides along.
+    scan = scan_series(samples, SERIES_KEY, "seq", "value", dedup_on=["sample_id", "ts"])
+    idx = decode_keys(scan.indexed(good_only=True), scan.keys)
     w, st = ROLLING_WINDOW, ROLLING_STEP
     last_start = F.expr(f"(n - {w}) div {st}")
     first_k = F.greatest(F.ceil((F.col("idx") - (w - 1)) / F.lit(st)).cast("long"), F.lit(0).cast("long"))
@@ -251,15 +252,13 @@ def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = None)
     # Readings in the tail after the last full window have first_k > last_k
     # (sequence() would count down), so they are dropped first.
     rows = idx.where((F.col("n") >= w) & (first_k <= last_k)).select(
-        SERIES_KEY,
-        "idx",
-        "seq",
-        "value",
-        F.explode(F.sequence(first_k, last_k)).alias("_k"),
+        SERIES_KEY, "idx", "seq", "ts", "value", F.explode(F.sequence(first_k, last_k)).alias("_k")
     )
     keys = [SERIES_KEY, "window_start"]
     start = F.col("_k") * st
-    rows = rows.select(SERIES_KEY, start.alias("window_start"), (F.col("idx") - start).alias("idx"), "seq", "value")
+    rows = rows.select(
+        SERIES_KEY, start.alias("window_start"), (F.col("idx") - start).alias("idx"), "seq", "ts", "value"
+    )
     whole = Window.partitionBy(*keys)
     running = whole.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     centred = rows.withColumn("_c", F.col("value") - F.avg("value").over(whole))
@@ -267,14 +266,41 @@ def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = None)
     extent = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("n_bad"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+        F.min_by("ts", "seq").alias("first_ts"), F.max_by("ts", "seq").alias("last_ts"),
     )
-    a = analyze_profile(profile, keys, DEFAULT_PARAMS, stats=extent.select(*keys, "n", "n_bad"))
-    out = a.out("hurst").join(extent, on=keys).select(
-        *keys, "first_seq", "last_seq", "hurst", "mse", "r2"
-    )
+    return analyze_profile(profile, keys, DEFAULT_PARAMS, stats=extent.select(*keys, "n", "n_bad")), extent
+
+
+def rolling_hurst(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
+    """``series_id, window_start, first_seq, last_seq, hurst, mse, r2`` of every window (:func:`rolling_analysis`)."""
+    a, extent = rolling_analysis(readings(spark, data_dir))
+    out = a.out("hurst").join(extent, on=a.keys).select(*a.keys, "first_seq", "last_seq", "hurst", "mse", "r2")
     return round_doubles(out, digits)
 
 
+def rolling_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When does a series turn multifractal?  The spectrum width of every window (:func:`rolling_analysis`).
+
+    ``series_id, window_start, first_ts, last_ts, width``.
+    """
+    a, extent = rolling_analysis(readings(spark, data_dir))
+    return a.out("width").join(extent, on=a.keys).select(*a.keys, "first_ts", "last_ts", "width")
+
+
+def crossover_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scale that best separates short- from long-range behaviour of every series.
+
+    ``series_id, crossover_scale, hurst_short, hurst_long, slope_change``
+    (:func:`hurstlab.operators.fit.crossovers`); NULL where the series has no
+    Hurst exponent.
+    """
+    a = samples_analysis(readings(spark, data_dir))
+    found = crossovers(a.f2, a.ikeys, len(DEFAULT_PARAMS.scales))
+    out = a.hurst.select(*a.ikeys, "hurst").join(found, a.ikeys, "left")
+    has = F.col("hurst").isNotNull()
+    return decode_keys(out.select(*a.ikeys, *[F.when(has, F.col(c)).alias(c) for c in CROSSOVER_COLUMNS]), a.keys)
+
+
 def late_data_impact(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Per series, how readings that landed over an hour late change the Hurst exponent."""
     samples = readings(spark, data_dir)

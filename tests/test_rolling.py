@@ -1,4 +1,4 @@
-"""Sliding-window Hurst exponents against a NumPy brute force over the same windows."""
+"""Sliding windows and crossovers against a NumPy brute force over the same readings."""
 
 import datetime as dt
 import math
@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 
 from hurstlab.params import DEFAULT_PARAMS
-from hurstlab.plans.series_jobs import ROLLING_STEP, ROLLING_WINDOW, rolling_hurst
+from hurstlab.operators.analysis import analyze_series
+from hurstlab.plans.series_jobs import (ROLLING_STEP, ROLLING_WINDOW, crossover_scale, fluctuation_f2, rolling_hurst,
+                                        rolling_spectrum)
 
 
 def dfa_hurst(x: np.ndarray, params=DEFAULT_PARAMS):
@@ -78,3 +80,29 @@ def test_rolling_windows_match_brute_force(spark, table):
         assert row.hurst == pytest.approx(h, abs=1e-9)
         assert row.mse == pytest.approx(mse, abs=1e-9)
         assert row.r2 == pytest.approx(r2, abs=1e-9)
+
+
+def test_window_widths_equal_separate_analyses(spark, table):
+    d, _, df = table
+    got = {(r.series_id, r.window_start): r for r in rolling_spectrum(spark, d).collect()}
+    assert sorted(got) == [(1, 0), (1, 1024), (1, 2048), (2, 0)]
+    s = df[df.series_id == 1].drop_duplicates("sample_id").sort_values("seq").iloc[1024:1024 + ROLLING_WINDOW]
+    alone = analyze_series(spark.createDataFrame(s[["series_id", "seq", "value"]])).first()
+    row = got[(1, 1024)]
+    assert row.width == pytest.approx(alone.width, abs=1e-9)
+    assert (row.first_ts, row.last_ts) == (s.ts.iloc[0].to_pydatetime(), s.ts.iloc[-1].to_pydatetime())
+
+
+def test_crossover_matches_brute_force(spark, table):
+    d, _, _ = table
+    got = {r.series_id: r for r in crossover_scale(spark, d).collect()}
+    assert sorted(got) == [1, 2, 3, 4]
+    assert got[3].crossover_scale is None and got[4].slope_change is None
+    f2 = fluctuation_f2(spark, d).toPandas()
+    for series in (1, 2):
+        pts = f2[f2.series_id == series].sort_values("scale_idx")
+        u, w = np.log2(pts.scale.to_numpy(dtype=float)), np.log2(pts.f2.to_numpy())
+        fits = [(np.polyfit(u[:k + 1], w[:k + 1], 1)[0], np.polyfit(u[k:], w[k:], 1)[0]) for k in range(3, 16)]
+        best = max(range(13), key=lambda i: abs(fits[i][1] - fits[i][0]))
+        assert got[series].crossover_scale == pts.scale.iloc[best + 3]
+        assert (got[series].hurst_short, got[series].hurst_long) == pytest.approx(fits[best], abs=1e-9)
