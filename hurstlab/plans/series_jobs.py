@@ -2,15 +2,15 @@
 
 A reading is a distinct ``sample_id`` (redelivered copies count once); a series
 is all readings of one ``series_id``, ordered by ``seq``.  Every job takes the
-folder holding the tables and returns a DataFrame; report outputs round doubles
-to ``digits`` places (default 6) so reruns and other engines agree exactly.
+folder holding the tables and returns a DataFrame; doubles keep full precision
+unless ``digits`` asks for rounding.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hurstlab.functions.columns import round_doubles, utc_day
@@ -27,6 +27,7 @@ SERIES_KEY = "series_id"
 LATE_AFTER = "INTERVAL 1 HOUR"
 ROLLING_WINDOW = 4096
 ROLLING_STEP = 1024
+SHUFFLED_COPIES = 10
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +302,50 @@ def crossover_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_keys(out.select(*a.ikeys, *[F.when(has, F.col(c)).alias(c) for c in CROSSOVER_COLUMNS]), a.keys)
 
 
+def with_shuffled_copies(samples: DataFrame, copies: int = SHUFFLED_COPIES) -> DataFrame:
+    """``series_id, copy, position, digest, value``: every series (copy 0) and shuffled copies of it.
+
+    Copy k is ordered by the SHA-256 digest of ``sample_id:k``, so it is the same in every run.
+    ``position`` orders by the digest's first 60 bits; the whole digest breaks ties.
+    """
+    rows = samples.select(SERIES_KEY, "sample_id", "seq", "value", F.explode(F.sequence(F.lit(0), F.lit(copies))).alias("copy"))
+    digest = F.sha2(F.concat_ws(":", "sample_id", "copy").cast("binary"), 256)
+    rows = rows.withColumn("digest", digest)
+    shuffled = F.conv(F.substring("digest", 1, 15), 16, 10).cast("long")
+    position = F.when(F.col("copy") == 0, F.col("seq").cast("long")).otherwise(shuffled)
+    return rows.select(SERIES_KEY, "copy", position.alias("position"), "digest", "value")
+
+
+def shuffled_series_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do persistence and multifractality come from the order of the readings, or only from their values?
+
+    ``series_id, hurst, width, hurst_shuffled, width_shuffled, n_as_wide``: the estimates of every series,
+    their means over ten shuffled copies, and how many copies are at least as wide as the series.  A mean is
+    NULL when a copy lacks the estimate.
+    """
+    rows = with_shuffled_copies(readings(spark, data_dir))
+    a = analyze(rows, [SERIES_KEY, "copy"], "position", "value", tie_break=[F.col("digest")], dedup_on=["digest"])
+    own = F.col("copy") == 0
+    results = a.out("results").select(
+        SERIES_KEY, "copy", "hurst", "width",
+        F.max(F.when(own, F.col("width"))).over(Window.partitionBy(SERIES_KEY)).alias("own_width"),
+    )
+
+    def mean_of_copies(c: str) -> Column:
+        return F.when(F.count(F.when(~own, F.col(c))) == SHUFFLED_COPIES, F.avg(F.when(~own, F.col(c))))
+
+    as_wide = F.sum((~own & (F.col("width") >= F.col("own_width"))).cast("int")).cast("int")
+    out = results.groupBy(SERIES_KEY).agg(
+        F.max(F.when(own, F.col("hurst"))).alias("hurst"),
+        F.max("own_width").alias("width"),
+        mean_of_copies("hurst").alias("hurst_shuffled"),
+        mean_of_copies("width").alias("width_shuffled"),
+        as_wide.alias("n_as_wide"),
+    )
+    known = F.col("width").isNotNull() & F.col("width_shuffled").isNotNull()
+    return out.withColumn("n_as_wide", F.when(known, F.col("n_as_wide")))
+
+
 def late_data_impact(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Per series, how readings that landed over an hour late change the Hurst exponent."""
     samples = readings(spark, data_dir)
