@@ -57,6 +57,16 @@ def word_parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return present((np.concatenate(codes) >> np.uint64(64 - BITS)).astype(np.int64), np.concatenate(texts), len(words), BITS)
 
 
+def training_parts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all texts, read a slice at a time so that only different ones are held together."""
+    codes, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for part in slices(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"):
+        found, first = word_parts(words_of(part["text"]))
+        codes.append(found.astype(np.int32))
+        counts.append(np.diff(first))
+    return np.concatenate(codes), np.cumsum(np.concatenate(counts))
+
+
 def telling(codes: np.ndarray, first: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
     """Features seen in at least three texts, those with the largest likelihood ratio against chance first."""
     in_class = np.repeat(y == 1, np.diff(first))
@@ -94,7 +104,7 @@ def kept(codes: np.ndarray, first: np.ndarray, places: np.ndarray) -> tuple[np.n
 
 def train(texts: list[str], labels: dict[str, np.ndarray]) -> ToxicityModel:
     """Fit the chain in the order of `labels` (category: 0 or 1 per text)."""
-    codes, first = word_parts(words_of(pa.array(texts, pa.string())))
+    codes, first = training_parts(texts)
     n = len(texts)
     chosen = np.unique(np.concatenate([telling(codes, first, y, FEATURES) for y in labels.values()] or [np.zeros(0, int)]))
     places = np.full(1 << BITS, -1, np.int32)
