@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hurstlab.llm.components import components
 from hurstlab.llm.key_filter import KeyFilter
+from hurstlab.llm.rare_shingles import possible_pairs
 from hurstlab.llm.stored import stored
 from hurstlab.llm.words import Words, mix, shingles_of, slices, words_of
 from hurstlab.sources.tables import read_table
@@ -179,26 +180,16 @@ def near_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """(id, root) of all texts with near duplicates, from verified links between different texts.
 
     Texts that agree in a function form a bucket, and each is compared with two of the bucket's texts.
-    Where that leaves texts unconnected, the bucket's texts go on to smaller buckets that agree in two,
-    then four functions.  So no bucket, however large, is compared pair by pair.
+    Where that leaves a bucket in parts, as among texts that share a long passage, its texts are searched
+    for all further pairs by their rarest shingles.  So no bucket is compared pair by pair.
     """
-    rows = sketches.select("id", "copies", "sketch", F.posexplode("sketch").alias("function", "key"))
-    following = [F.element_at("sketch", (F.col("function") + k) % FUNCTIONS + 1) for k in (1, 2, 3)]
-    rows = rows.select("id", "copies", "function", "key", F.xxhash64("key", following[0]).alias("two"), F.xxhash64("key", *following).alias("four"))
-    members = stored(in_buckets(rows), "buckets")
+    members = stored(in_buckets(sketches.select("id", "copies", F.posexplode("sketch").alias("function", "key"))), "buckets")
     wanted = KeyFilter(members.select(F.xxhash64("id").alias("key")).distinct(), FILTER_BITS)
     sequences = stored(shingle_sequences(texts, wanted), "shingles")
-    checked = stored(verify(pairs_of(members), sequences), "verified")
-    roots = components(checked.where("same").select("a", "b"))
-    for key in ("two", "four"):
-        apart = unconnected(checked.where("not same").select("a", "b"), roots)
-        large = members.where("n > 2").select("function", "key", F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"))
-        unsettled = large.join(apart, ["a", "b"], "left_semi").select("function", "key").distinct()
-        again = members.drop("first", "common", "n").join(unsettled, ["function", "key"], "left_semi")
-        members = stored(in_buckets(again.withColumn("key", F.col(key))), "buckets")
-        pairs = unconnected(pairs_of(members).join(checked, ["a", "b"], "left_anti"), roots)
-        checked = checked.unionByName(stored(verify(pairs, sequences), "verified"))
-    return components(checked.where("same").select("a", "b"))
+    links = stored(verify(pairs_of(members), sequences).where("same").select("a", "b"), "verified")
+    apart = stored(sequences.join(in_parts(members, components(links)), "id"), "apart")
+    further = verify(possible_pairs(apart, SIMILARITY), apart).where("same").select("a", "b")
+    return components(links.unionByName(stored(further, "verified")))
 
 
 def in_buckets(rows: DataFrame) -> DataFrame:
@@ -219,11 +210,11 @@ def pairs_of(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def unconnected(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose texts are not in one component yet."""
-    for side in ("a", "b"):
-        pairs = pairs.join(roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
-    return pairs.where(~F.coalesce("root_a", "a").eqNullSafe(F.coalesce("root_b", "b"))).select("a", "b")
+def in_parts(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, root) of the texts in buckets of more than two texts that are not all connected."""
+    rows = members.where("n > 2").select("id", "function", "key").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    parted = rows.groupBy("function", "key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    return rows.join(parted, ["function", "key"], "left_semi").select("id", "root").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

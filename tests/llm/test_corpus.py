@@ -38,6 +38,18 @@ def test_near_duplicates(spark, odd_rows):
     assert near_duplicates.near_duplicates(docs(spark, rows).where("doc_id < 0")).count() == 0
 
 
+def test_near_copies_among_texts_that_share_a_passage(spark):
+    passage, r = made(1, n=255), random.Random(4)
+    texts = [passage + made(1000 + i, n=45) for i in range(900)]
+    for i in range(150):
+        copy = list(texts[i])
+        for at in r.sample(range(5, 295, 10), 6):
+            copy[at] = f"changed{i}"
+        texts.append(copy)
+    got = near_duplicates.near_duplicates(docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert {x.doc_id: x.class_id for x in got} == {i: i if i < 900 else i - 900 for i in range(1050)}
+
+
 def test_alignment_equals_plain_dynamic_programming():
     r = np.random.default_rng(3)
     for _ in range(30):
