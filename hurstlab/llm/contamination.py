@@ -4,7 +4,7 @@ Items are partitioned by their number of five-word shingles, up to 8, 16, 32, ..
 a document is seen through overlapping windows little longer than the partition's items, so that an
 item's share of its window stays high however long the document is.  A window is a candidate for the
 items with which it shares the minimum under one of the hash functions.  Candidates are verified by
-the share of the item's shingles that the window holds.
+the share of the item's shingles that the whole document holds, as an item may stand there in parts.
 """
 
 from __future__ import annotations
@@ -55,8 +55,8 @@ def item_signatures(items: DataFrame) -> DataFrame:
     return items.mapInArrow(each, f"item {items.schema['id'].dataType.simpleString()}, size long, shingles array<long>, keys array<long>")
 
 
-def windows(shingles: np.ndarray, first: np.ndarray, size: int, known: KeyFilter) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """Text, first and last shingle, and keys of every window that shares a minimum with an item, as far as the filter tells.
+def windows(shingles: np.ndarray, first: np.ndarray, size: int, known: KeyFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts and keys of the windows that share a minimum with an item, as far as the filter tells, per hash function.
 
     A window spans STEPS + 1 steps of size / STEPS shingles, and so holds every run of `size` shingles.
     """
@@ -67,7 +67,6 @@ def windows(shingles: np.ndarray, first: np.ndarray, size: int, known: KeyFilter
     at = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     starts = first[text] + at * step
     reach = np.minimum(per_text[text] - at, STEPS + 1)
-    hits: dict[int, list[int]] = {}
     for k, factor in enumerate(_FACTORS):
         part = np.minimum.reduceat(shingles * factor, starts)
         least = part.copy()
@@ -75,14 +74,12 @@ def windows(shingles: np.ndarray, first: np.ndarray, size: int, known: KeyFilter
             further = reach[: len(part) - j] > j
             np.minimum(least[: len(part) - j], part[j:], out=least[: len(part) - j], where=further)
         keys = keys_of(least, k, size)
-        for i in np.flatnonzero(known.has(keys)):
-            hits.setdefault(int(i), []).append(int(keys[i : i + 1].view(np.int64)[0]))
-    for i, keys in hits.items():
-        yield int(text[i]), int(starts[i]), int(min(starts[i] + (STEPS + 1) * step, first[text[i] + 1])), np.array(keys)
+        hits = np.flatnonzero(known.has(keys))
+        yield text[hits], keys[hits]
 
 
-def candidate_windows(docs: DataFrame, sizes: list[int], known: KeyFilter) -> DataFrame:
-    """(id, text) -> id, place (of the window), keys and shingles of the windows that may hold an item."""
+def candidates(docs: DataFrame, sizes: list[int], known: KeyFilter, wanted: KeyFilter) -> DataFrame:
+    """(id, text) -> id, keys and shingles of the texts that may hold an item; only shingles that pass `wanted`."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -90,14 +87,18 @@ def candidate_windows(docs: DataFrame, sizes: list[int], known: KeyFilter) -> Da
                 shingles, first, _ = shingles_of(words_of(part["text"]))
                 if not len(shingles):
                     continue
-                rows = [(t, a - first[t], size, keys, shingles[a:b].view(np.int64))
-                        for size in sizes for t, a, b, keys in windows(shingles, first, size, known)]
-                if rows:
-                    text, place, size, keys, own = zip(*rows)
-                    yield pa.record_batch([part["id"].take(pa.array(text)), pa.array(place, pa.int64()), pa.array(size, pa.int64()),
-                                           pa.array(keys, pa.list_(pa.int64())), pa.array(own, pa.list_(pa.int64()))], ["id", "place", "size", "keys", "shingles"])
+                text, keys = (np.concatenate(x) for x in zip(*(hit for size in sizes for hit in windows(shingles, first, size, known))))
+                order = np.argsort(text, kind="stable")
+                texts, starts = np.unique(text[order], return_index=True)
+                if len(texts):
+                    found = [np.unique(x).view(np.int64) for x in np.split(keys[order], starts[1:])]
+                    own = [np.unique(x[wanted.has(x)]).view(np.int64) for x in (shingles[first[t] : first[t + 1]] for t in texts)]
+                    yield pa.record_batch([part["id"].take(pa.array(texts)), pa.array(found, pa.list_(pa.int64())),
+                                           pa.array(own, pa.list_(pa.int64()))], ["id", "keys", "shingles"])
 
-    return docs.mapInArrow(each, f"id {docs.schema['id'].dataType.simpleString()}, place long, size long, keys array<long>, shingles array<long>")
+    if not sizes:
+        docs = docs.limit(0)
+    return docs.mapInArrow(each, f"id {docs.schema['id'].dataType.simpleString()}, keys array<long>, shingles array<long>")
 
 
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -111,11 +112,11 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     signatures = stored(item_signatures(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))), "items")
     sizes = sorted(r["size"] for r in signatures.select("size").distinct().collect())  # one per power of two
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = stored(candidate_windows(rows, sizes, KeyFilter(signatures.select(F.explode("keys").alias("key")))), "windows")
+    known, wanted = (KeyFilter(signatures.select(F.explode(c).alias("key"))) for c in ("keys", "shingles"))
+    found = stored(candidates(rows, sizes, known, wanted).withColumn("row", F.monotonically_increasing_id()), "candidates")
     by_key = signatures.select("item", F.explode("keys").alias("key"))
-    pairs = found.select("id", "place", "size", F.explode("keys").alias("key")).join(by_key, "key")
-    pairs = pairs.select("id", "place", "size", "item").distinct()
-    held = pairs.join(found.drop("keys").withColumnRenamed("shingles", "own"), ["id", "place", "size"])
+    pairs = found.select("row", F.explode("keys").alias("key")).join(by_key, "key").select("row", "item").distinct()
+    held = pairs.join(found.select("row", "id", F.col("shingles").alias("own")), "row")
     held = held.join(signatures.select("item", "shingles"), "item")
     share = F.size(F.array_intersect("shingles", "own")) / F.size("shingles")
     held = held.groupBy("id", "item").agg(F.max(share).alias("containment")).where(F.col("containment") >= containment)

@@ -72,6 +72,14 @@ def test_items_inside_long_documents(spark, odd_rows):
     assert contamination.contained_items(docs(spark, rows), table.where("item_id < 0")).count() == 0
 
 
+def test_items_that_stand_in_parts(spark):
+    item, around = made(1, n=59), made(2, n=900)
+    rows = [(1, " ".join(around[:300] + item[:30] + around[300:340] + item[30:] + around[340:])),
+            (2, " ".join(item[:30] + around + item[30:])), (3, " ".join(around + item[:40]))]
+    got = contamination.contained_items(docs(spark, rows), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, round(r.containment * 55)) for r in got.collect()} == {(1, 7, 51), (2, 7, 51)}
+
+
 def test_language_of_mixed_text(spark, odd_rows):
     model = language.train([" ".join(made(i, w)) for i in range(20) for w in (EN, DE)], ["en", "de"] * 20)
     rows = [(1, " ".join(made(91, EN))), (2, " ".join(made(92, DE))), (3, " ".join(made(93, EN, 50) + made(94, DE, 90))), (4, "123 45")]
