@@ -9,32 +9,40 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hurstlab.llm import contamination, language, near_duplicates, packing, quality
 from hurstlab.llm.stored import stored
 from hurstlab.sources.tables import read_table
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """(row, text), where row holds all columns: scored as the id, each row keeps its own, even if doc_id repeats or is null."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter; lang becomes the predicted language."""
-    found = language.label_texts(docs, language.fit(docs)).where(f"lang_pred != '{language.UNKNOWN}'")
-    return docs.drop("lang").join(found.selectExpr("doc_id", "lang_pred as lang"), "doc_id").select(docs.columns)
+    found = language.label_texts(whole_rows(docs), language.fit(docs), "row").where(f"lang_pred != '{language.UNKNOWN}'")
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are likely poor."""
-    scores = quality.score_texts(docs, quality.fit(docs, read_table(spark, data_dir, "labels")))
-    return docs.join(scores.where(scores["score"] >= quality.KEEP_FROM), "doc_id", "left_semi")
+    scores = quality.score_texts(whole_rows(docs), quality.fit(docs, read_table(spark, data_dir, "labels")), "row")
+    return scores.where(scores["score"] >= quality.KEEP_FROM).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("doc_id = class_id"), "doc_id", "left_semi")
+    """Keep one document of each class of near duplicates."""
+    return near_duplicates.one_of_each(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
-    return docs.join(contamination.contained_items(docs, read_table(spark, data_dir, "benchmark")), "doc_id", "left_anti")
+    """Drop documents that hold benchmark items.  Documents are told apart by id and text, as ids may be null."""
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    found = contamination.contained_items(keyed, read_table(spark, data_dir, "benchmark"), "key")
+    return keyed.join(found, "key", "left_anti").select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

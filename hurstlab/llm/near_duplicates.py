@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hurstlab.llm.components import components
@@ -217,22 +217,50 @@ def in_parts(members: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(parted, ["function", "key"], "left_semi").select("id", "root").distinct()
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of docs with a unique number, row, for each row, as ids may repeat or be null."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+
+
+def row_classes(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per numbered row: row, id, class_id (the smallest id of its class) and kept, the number of the one row to keep of its class."""
+    texts = rows.select(F.col("row").alias("id"), F.col(text_col).alias("text"))
+    sketches = stored(sketch(texts), "sketches").withColumnRenamed("id", "row")
+    ids = rows.select("row", F.col(id_col).alias("id"))
+    copies = sketches.join(ids, "row").groupBy("one", "two").agg(
+        *smallest("row", "id"), F.first("sketch").alias("sketch"), F.count("*").alias("copies"))
+    copies = stored(copies, "copies")
+    roots = near_classes(texts, copies.select(F.col("kept").alias("id"), "copies", "sketch")).withColumnRenamed("id", "kept")
+    joined = roots.join(copies.select("kept", "class_id"), "kept")
+    near = joined.groupBy("root").agg(*smallest("kept", "class_id"))
+    near = roots.withColumnRenamed("kept", "first").join(near, "root").drop("root")
+    classes = copies.select("one", "two", F.col("kept").alias("first"), F.col("class_id").alias("own")).join(near, "first", "left")
+    alone = F.col("kept").isNull()
+    classes = classes.select("one", "two", F.when(alone, F.col("own")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("kept", "first").alias("kept"))
+    found = sketches.select("row", "one", "two").join(classes, ["one", "two"]).select("row", "class_id", "kept")
+    return ids.join(found, "row", "left").select("row", "id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("kept", "row").alias("kept"))
+
+
+def smallest(row: str, id_col: str) -> tuple[Column, Column]:
+    """The row of the smallest id, or the first row if all ids are null, and that id."""
+    return F.coalesce(F.min_by(row, id_col), F.min(row)).alias("kept"), F.min(id_col).alias("class_id")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id and class_id, the smallest id of the texts that it is connected to by near duplicates.
 
     Texts with the same words in the same order are copies, whatever their punctuation.  A null text or
-    one without words is a class of its own.  Ids must be unique; other columns are not read.
+    one without words is a class of its own.  Repeated rows stay repeated; other columns are not read.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(sketch(rows), "sketches")
-    copies = sketches.groupBy("one", "two").agg(
-        F.min("id").alias("first"), F.first("sketch").alias("sketch"), F.count("*").alias("copies"))
-    copies = stored(copies, "copies")
-    roots = near_classes(rows, copies.select(F.col("first").alias("id"), "copies", "sketch"))
-    classes = copies.select("one", "two", "first").join(roots.withColumnRenamed("id", "first"), "first", "left")
-    classes = classes.select("one", "two", F.coalesce("root", "first").alias("class"))
-    found = sketches.select("id", "one", "two").join(classes, ["one", "two"]).select("id", "class")
-    return rows.select("id").join(found, "id", "left").select(F.col("id").alias(id_col), F.coalesce("class", "id").alias("class_id"))
+    rows = numbered(docs.select(id_col, text_col))
+    return row_classes(rows, id_col, text_col).select(F.col("id").alias(id_col), "class_id")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class of near duplicates, that of the smallest id.  Rows without words all stay."""
+    rows = numbered(docs)
+    classes = row_classes(rows, id_col, text_col)
+    return rows.join(classes.where("row = kept"), "row", "left_semi").drop("row")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

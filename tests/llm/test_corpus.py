@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hurstlab.llm import contamination, language, near_duplicates, nearest, quality, toxicity, url_rules
+from hurstlab.llm.stored import stored
 
 EN = "the house was near a river and they went there with some bread".split()
 DE = "das haus steht nicht weit vom fluss und sie gingen mit brot dorthin".split()
@@ -120,6 +122,23 @@ def test_nearest_equal_brute_force(spark):
     assert nearest.search(table.where("vec_id > 890 and vec_id < 970"), F.lit(True)).count() == 0
 
 
+def test_stages_keep_rows_with_repeated_and_null_ids(spark, tmp_path):
+    """The texts and labels are made up for the test."""
+    texts = [" ".join(made(i)) for i in range(12)]
+    rows = [(i, texts[i], "en") for i in range(8)] + [(3, texts[3], "en")] * 2 + [(None, t, "en") for t in texts[8:]] + [(None, texts[8], "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, texts[9])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    given = sorted(t for _, t, _ in rows)
+    got = near_duplicates.near_duplicates(table).collect()
+    assert sorted((r.doc_id, r.class_id) for r in got if r.doc_id is not None) == sorted((i, i) for i, _, _ in rows if i is not None)
+    assert len(got) == len(rows)
+    for stage, kept in ((corpus_pipeline.known_language, given), (corpus_pipeline.good_quality, given), (corpus_pipeline.one_of_each, sorted(texts)),
+                        (corpus_pipeline.without_benchmarks, sorted(t for t in texts if t != texts[9]))):
+        table = stored(stage(spark, table, str(tmp_path)))
+        assert sorted(r.text for r in table.collect()) == kept and table.columns == ["doc_id", "text", "lang"]
+
+
 def test_url_verdicts(spark):
     given = {"http://a.Example.NET/en/x?y": "example.net/en/", "https://b.net/": "net/", "x.net/": None, None: None, "http://net": None,
              "http://example.com/de/1": "example.com/de/", "http://w.org/fr/": "org/fr/", "http://bad.io/ads/1": None, "http://ok.io/z": None}
