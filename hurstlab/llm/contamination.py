@@ -70,7 +70,7 @@ def windows(shingles: np.ndarray, first: np.ndarray, size: int, known: KeyFilter
     for k, factor in enumerate(_FACTORS):
         part = np.minimum.reduceat(shingles * factor, starts)
         least = part.copy()
-        for j in range(1, STEPS + 1):
+        for j in range(1, min(STEPS + 1, len(part))):
             further = reach[: len(part) - j] > j
             np.minimum(least[: len(part) - j], part[j:], out=least[: len(part) - j], where=further)
         keys = keys_of(least, k, size)
@@ -107,17 +107,18 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
     An item shorter than five words is one shingle, which only a document of the same words holds.
     Null texts, and texts without a word, hold nothing and are held by nothing.  Repeated ids count
-    as one document or item; other columns are not read.
+    as one document or item, as do null ids; other columns are not read.
     """
-    signatures = stored(item_signatures(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))), "items")
+    signatures = item_signatures(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")))
+    signatures = stored(signatures.withColumn("number", F.monotonically_increasing_id()), "items")
     sizes = sorted(r["size"] for r in signatures.select("size").distinct().collect())  # one per power of two
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known, wanted = (KeyFilter(signatures.select(F.explode(c).alias("key"))) for c in ("keys", "shingles"))
     found = stored(candidates(rows, sizes, known, wanted).withColumn("row", F.monotonically_increasing_id()), "candidates")
-    by_key = signatures.select("item", F.explode("keys").alias("key"))
-    pairs = found.select("row", F.explode("keys").alias("key")).join(by_key, "key").select("row", "item").distinct()
+    by_key = signatures.select("number", F.explode("keys").alias("key"))
+    pairs = found.select("row", F.explode("keys").alias("key")).join(by_key, "key").select("row", "number").distinct()
     held = pairs.join(found.select("row", "id", F.col("shingles").alias("own")), "row")
-    held = held.join(signatures.select("item", "shingles"), "item")
+    held = held.join(signatures.select("number", "item", "shingles"), "number")
     share = F.size(F.array_intersect("shingles", "own")) / F.size("shingles")
     held = held.groupBy("id", "item").agg(F.max(share).alias("containment")).where(F.col("containment") >= containment)
     return held.select(F.col("id").alias(id_col), F.col("item").alias("item_id" if item_col == id_col else item_col), "containment")

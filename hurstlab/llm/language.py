@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hurstlab.llm.words import Words, mix, slices, words_of
+from hurstlab.llm.words import BATCH_BYTES, Words, mix, slices, words_of
 from hurstlab.sources.tables import read_table
 
 BITS = 16
@@ -136,24 +136,28 @@ def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
     return each[of]
 
 
-def switched(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Training sequences of BLOCK words, as word numbers and languages; half of them switch midway."""
+def switched(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Training sequences of up to BLOCK words, end to end: word numbers, languages and each sequence's bounds.
+
+    Half of them switch to another text's language midway.
+    """
     number, _, per_text = blocks(words.first, BLOCK)
     language = np.repeat(labels, per_text)
-    full = (number >= 0).all(1)
-    number, language = number[full], language[full]
     other = np.random.default_rng(0).permutation(len(number))
     half = np.arange(len(number)) % 2 == 0
     late = np.arange(BLOCK) >= BLOCK // 2
     mixed = half[:, None] & late
-    return np.where(mixed, number[other], number), np.where(mixed, language[other][:, None], language[:, None])
+    number, language = np.where(mixed, number[other], number), np.where(mixed, language[other][:, None], language[:, None])
+    real = number >= 0
+    sizes = real.sum(1)
+    return number[real], language[real], np.append(0, np.cumsum(sizes[sizes > 0]))
 
 
 def train(texts: list[str], languages: list[str], steps: int = STEPS) -> LanguageModel:
     """Fit weights and transitions by gradient ascent on the conditional log likelihood (Adam)."""
     names = sorted(set(languages))
     words = words_of(pa.array(texts, pa.string()))
-    number, truth = switched(words, np.array([names.index(x) for x in languages], np.int64))
+    number, target, first = switched(words, np.array([names.index(x) for x in languages], np.int64))
     n, size = len(names), 1 << BITS
     if n < 2 or len(number) == 0:
         return LanguageModel(names or [UNKNOWN], np.zeros((size, max(n, 1)), np.float32), np.ones((max(n, 1),) * 2))
@@ -161,10 +165,11 @@ def train(texts: list[str], languages: list[str], steps: int = STEPS) -> Languag
     codes, at = word_features(words, pick)
     sizes = np.diff(np.append(at, len(codes)))
     code_word = np.repeat(np.arange(len(pick)), sizes)
-    flat, target = of[number.ravel()], truth.ravel()
-    first = np.arange(len(number) + 1) * BLOCK
-    previous = truth[:, :-1].ravel() * n + truth[:, 1:].ravel()
-    seen_moves = np.bincount(previous, minlength=n * n).reshape(n, n) + np.bincount(truth[:, 0], minlength=n) / n
+    flat = of[number]
+    begins = np.zeros(len(flat), bool)
+    begins[first[:-1]] = True
+    previous = (target[:-1] * n + target[1:])[~begins[1:]]
+    seen_moves = np.bincount(previous, minlength=n * n).reshape(n, n) + np.bincount(target[begins], minlength=n) / n
     seen = np.stack([np.bincount(flat[target == k], minlength=len(pick)) for k in range(n)], 1)
     values = [np.zeros((size, n)), np.zeros((n, n))]
     moments = [[np.zeros_like(v), np.zeros_like(v)] for v in values]
@@ -182,17 +187,18 @@ def train(texts: list[str], languages: list[str], steps: int = STEPS) -> Languag
 
 
 def label_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
-                with_spans: bool = False) -> DataFrame:
+                with_spans: bool = False, with_text: bool = False) -> DataFrame:
     """Per row: id, lang_pred and score (the mean probability of that language over all words).
 
-    with_spans adds the runs of words in one language: first word, words, lang.  A text that is null
+    with_spans adds the runs of words in one language: first word, words, lang; with_text the text.  A text that is null
     or has no letter is 'und' with score 0.  Repeated rows stay repeated; other columns are not read.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
+        together = 4 * BATCH_BYTES // max(4, len(model.languages))  # a word takes memory for each language
         for whole in batches:
-            for part in slices(whole, "text"):
+            for part in slices(whole, "text", together):
                 words = words_of(part["text"])
                 counts = words.counts()
                 found = np.zeros((len(words.hashes), len(model.languages)))
@@ -206,11 +212,12 @@ def label_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
                 columns = [part["id"], pa.array(names[best], pa.string()), pa.array(score)]
                 if with_spans:
                     columns.append(pa.array(spans(found.argmax(1), words.first, names), SPAN_TYPE))
-                yield pa.record_batch(columns, ["id", "lang_pred", "score", *["spans"] * with_spans])
+                columns += [part["text"]] * with_text
+                yield pa.record_batch(columns, ["id", "lang_pred", "score", *["spans"] * with_spans, *["text"] * with_text])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double"
-    schema += ", spans array<struct<word: int, words: int, lang: string>>" * with_spans
+    schema += ", spans array<struct<word: int, words: int, lang: string>>" * with_spans + ", text string" * with_text
     return rows.mapInArrow(label, schema).withColumnRenamed("id", id_col)
 
 

@@ -1,9 +1,10 @@
 """Near-duplicate texts by order MinHash, verified by banded alignment.
 
-Texts are sequences of five-word shingles.  Each of a sketch's functions picks the two shingles of
-smallest hash (a repeated shingle counts by its occurrence) and keeps their text order, so that
+Texts are sketched as sequences of five-word shingles.  Each of a sketch's functions picks the two shingles
+of smallest hash (a repeated shingle counts by its occurrence) and keeps their text order, so that
 sketches agree as often as texts agree in content and order.  Two texts are near duplicates if an
-alignment of their different shingles keeps at least 80 %: kept / (shingles of both - kept).
+alignment of their different shingles keeps at least 80 %: kept / (shingles of both - kept).  So are texts
+whose words keep 85 %: a changed word costs one word, but up to five shingles, so lightly edited copies count.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ from hurstlab.sources.tables import read_table
 FUNCTIONS = 12
 PICKED = 2
 SIMILARITY = 0.8
+WORD_SIMILARITY = 0.85
 FILTER_BITS = 26
 ALIGNED_TOGETHER = 128
+FEW_EDITS = 0.97  # tried first, as its band is narrow
+SALTS = 64
 
 
 def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +99,14 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(each, f"id {docs.schema['id'].dataType.simpleString()}, one long, two long, sketch array<long>")
 
 
-def shingle_sequences(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
-    """(id, text) -> id and the text's different shingles in order of first occurrence, as 32-bit hashes.
+def packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Each text's values as the bytes of their upper 32 bits."""
+    offsets = pa.py_buffer((first * 4).astype(np.int32))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(first) - 1, [None, offsets, pa.py_buffer((values >> np.uint64(32)).astype("<u4").tobytes())])
+
+
+def sequences_of(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
+    """(id, text) -> id, the text's words and its different shingles in order of first occurrence, as 32-bit hashes.
 
     Only texts whose hashed id passes `wanted` are read; a few others may pass as well.
     """
@@ -105,17 +115,17 @@ def shingle_sequences(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
         for whole in batches:
             passed = wanted.has(whole["key"].to_numpy().view(np.uint64))
             for part in slices(whole.filter(pa.array(passed)), "text"):
-                shingles, first, _ = shingles_of(words_of(part["text"]))
+                words = words_of(part["text"])
+                shingles, first, _ = shingles_of(words)
                 new = np.flatnonzero(occurrences(shingles, first) == 0)
-                values, first = (shingles[new] >> np.uint64(32)).astype("<u4").tobytes(), np.searchsorted(new, first)
-                offsets = pa.py_buffer((first * 4).astype(np.int32))
-                yield pa.record_batch([part["id"], pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, offsets, pa.py_buffer(values)])], ["id", "shingles"])
+                columns = [part["id"], packed(words.hashes, words.first), packed(shingles[new], np.searchsorted(new, first))]
+                yield pa.record_batch(columns, ["id", "words", "shingles"])
 
     keyed = docs.withColumn("key", F.xxhash64("id"))
-    return keyed.mapInArrow(each, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+    return keyed.mapInArrow(each, f"id {docs.schema['id'].dataType.simpleString()}, words binary, shingles binary")
 
 
-def kept_shingles(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
+def kept_words(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
     """Longest common subsequence of each pair (the shorter first), within the band that `similarity` allows."""
     n = max(len(a) for a, _ in pairs)
     most = [int((len(a) + len(b)) * (1 - similarity) / (1 + similarity)) + 1 for a, b in pairs]
@@ -137,15 +147,36 @@ def kept_shingles(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float)
     return best.max(1)
 
 
-def similar(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float = SIMILARITY) -> np.ndarray:
-    """Which pairs of shingle sequences are near duplicates.  Shared shingles bound the alignment from above."""
+def counted(sequence: np.ndarray) -> np.ndarray:
+    """Sorted values, each made different from its repetitions by their number."""
+    values = np.sort(sequence).astype(np.int64)
+    return values << 31 | np.arange(len(values)) - np.searchsorted(values, values)
+
+
+def shingle_sequence(words: np.ndarray) -> np.ndarray:
+    """The different shingles of a text's words, in order of first occurrence."""
+    own = words.astype(np.uint64)
+    shingles, _, _ = shingles_of(Words(own, np.array([0, len(own)]), *[np.zeros(0, np.int64)] * 5))
+    return shingles[np.sort(np.unique(shingles, return_index=True)[1])] >> np.uint64(32)
+
+
+def near(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Which pairs of word sequences are near duplicates, by their words or else by their shingles."""
+    found = aligned(pairs, WORD_SIMILARITY)
+    rest = np.flatnonzero(~found)
+    found[rest] = aligned([(shingle_sequence(pairs[i][0]), shingle_sequence(pairs[i][1])) for i in rest], SIMILARITY)
+    return found
+
+
+def aligned(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
+    """For which pairs an alignment keeps `similarity` of both sequences.  What they share bounds it from above."""
     found = np.zeros(len(pairs), bool)
     needed = [similarity / (1 + similarity) * (len(a) + len(b)) - 1e-9 for a, b in pairs]
     close = []
     for i, (a, b) in enumerate(pairs):
         if min(len(a), len(b)) < needed[i]:
             continue
-        values = np.sort(np.concatenate([a, b]))
+        values = np.sort(np.concatenate([counted(a), counted(b)]))
         if (values[1:] == values[:-1]).sum() >= needed[i]:
             close.append(i)
     close.sort(key=lambda i: len(pairs[i][0]) + len(pairs[i][1]))
@@ -155,9 +186,11 @@ def similar(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float = SIMI
         size = len(pairs[close[start]][0])
         while end < len(close) and end - start < ALIGNED_TOGETHER and len(pairs[close[end]][0]) <= 1.2 * size + 20:
             end += 1
-        rows = close[start:end]
-        kept = kept_shingles([sorted(pairs[i], key=len) for i in rows], similarity)
-        found[rows] = kept >= [needed[i] for i in rows]
+        rows = np.array(close[start:end])
+        for least in (max(FEW_EDITS, similarity), similarity):
+            rows = rows[~found[rows]]
+            if len(rows):
+                found[rows] = kept_words([sorted(pairs[i], key=len) for i in rows], least) >= [needed[i] for i in rows]
         start = end
     return found
 
@@ -167,12 +200,14 @@ def verify(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = ([np.frombuffer(x.as_py(), "<u4") for x in batch[c]] for c in ("left", "right"))
-            yield pa.record_batch([batch["a"], batch["b"], pa.array(similar(list(zip(left, right))))], ["a", "b", "same"])
+            for start in range(0, len(batch), 512):
+                part = batch.slice(start, 512)
+                left, right = ([np.frombuffer(x.as_py(), "<u4") for x in part[c]] for c in ("left", "right"))
+                yield pa.record_batch([part["a"], part["b"], pa.array(near(list(zip(left, right))))], ["a", "b", "same"])
 
     kind = pairs.schema["a"].dataType.simpleString()
-    joined = pairs.join(sequences.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-    joined = joined.join(sequences.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+    joined = pairs.join(sequences.select(F.col("id").alias("b"), F.col("words").alias("right")), "b")
+    joined = joined.join(sequences.select(F.col("id").alias("a"), F.col("words").alias("left")), "a")
     return joined.select("a", "b", "left", "right").mapInArrow(each, f"a {kind}, b {kind}, same boolean")
 
 
@@ -185,7 +220,7 @@ def near_classes(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """
     members = stored(in_buckets(sketches.select("id", "copies", F.posexplode("sketch").alias("function", "key"))), "buckets")
     wanted = KeyFilter(members.select(F.xxhash64("id").alias("key")).distinct(), FILTER_BITS)
-    sequences = stored(shingle_sequences(texts, wanted), "shingles")
+    sequences = stored(sequences_of(texts, wanted), "sequences")
     links = stored(verify(pairs_of(members), sequences).where("same").select("a", "b"), "verified")
     apart = stored(sequences.join(in_parts(members, components(links)), "id"), "apart")
     further = verify(possible_pairs(apart, SIMILARITY), apart).where("same").select("a", "b")
@@ -197,11 +232,24 @@ def in_buckets(rows: DataFrame) -> DataFrame:
 
     `first` is the first in an order that each function has for itself, so that a text that differs from
     it meets others in its other buckets.  `common` has the most copies: others often derive from it.
+    A large bucket's texts meet their bucket's row in SALTS shares.
     """
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
     first = F.min_by("id", F.xxhash64("id", "function", "key"))
     common = F.max_by("id", F.col("copies") + F.xxhash64("id") / 2.0**64)
-    buckets = rows.groupBy("function", "key").agg(first.alias("first"), common.alias("common"), F.count("*").alias("n"))
-    return rows.join(buckets.where("n > 1"), ["function", "key"])
+    buckets = rows.groupBy("function", "key").agg(first.alias("first"), common.alias("common"), F.count("*").alias("n"), salts_of("salt"))
+    return rows.join(each_salt(buckets.where("n > 1")), ["function", "key", "salt"])
+
+
+def salts_of(salt: str) -> Column:
+    """All salts of a group, as bits of a long."""
+    return F.bit_or(F.expr(f"shiftleft(1L, {salt})")).alias("salts")
+
+
+def each_salt(groups: DataFrame) -> DataFrame:
+    """One row for each salt that a group has."""
+    held = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.expr("salts").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), s)) != 0)
+    return groups.withColumn("salt", F.explode(held)).drop("salts")
 
 
 def pairs_of(members: DataFrame) -> DataFrame:
@@ -212,9 +260,9 @@ def pairs_of(members: DataFrame) -> DataFrame:
 
 def in_parts(members: DataFrame, roots: DataFrame) -> DataFrame:
     """(id, root) of the texts in buckets of more than two texts that are not all connected."""
-    rows = members.where("n > 2").select("id", "function", "key").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    parted = rows.groupBy("function", "key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    return rows.join(parted, ["function", "key"], "left_semi").select("id", "root").distinct()
+    rows = members.where("n > 2").select("id", "function", "key", "salt").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    parted = rows.groupBy("function", "key").agg(F.min("root").alias("least"), F.max("root").alias("most"), salts_of("salt")).where("least != most")
+    return rows.join(each_salt(parted), ["function", "key", "salt"], "left_semi").select("id", "root").distinct()
 
 
 def numbered(docs: DataFrame) -> DataFrame:

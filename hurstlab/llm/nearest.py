@@ -152,11 +152,11 @@ def search(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_
     """Rows where is_query holds search all other rows: query_id, rank (from 1), id, score (the inner product).
 
     Vectors that are null or zero, hold null or non-finite components, or have another length than most
-    take no part.  Equal scores go to the smaller id.  A query gets all candidates if there are fewer
+    take no part, nor do rows without an id.  Equal scores go to the smaller id.  A query gets all candidates if there are fewer
     than k.  Ids must be unique longs; other columns are not read.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("query"))
-    rows = rows.where(usable(F.col("vector")))
+    rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     schema = f"query_id long, rank int, {id_col} long, score double"
     if sizes is None:

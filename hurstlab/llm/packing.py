@@ -26,7 +26,8 @@ from hurstlab.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
-KEPT_CHUNKS = 600_000
+KEPT_BYTES = 48 << 20
+ENTRY_BYTES = 250  # what Python adds to a remembered chunk and its ids
 RANKED_TOGETHER = 20_000
 
 # Unicode white space outside ASCII.  Before a space it joins that space in one token.
@@ -34,10 +35,11 @@ WIDE_SPACE_THEN_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}
 
 
 class ChunkIds(dict):
-    """Token ids (as little-endian 32-bit bytes) of chunks, remembered for up to KEPT_CHUNKS chunks."""
+    """Token ids (as little-endian 32-bit bytes) of chunks, remembered until they take about KEPT_BYTES."""
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
+        self.held = 0
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = "|".join(map(_escaped, (t.content for t in self.tokenizer.get_added_tokens_decoder().values())))
@@ -46,14 +48,20 @@ class ChunkIds(dict):
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def of(self, chunks: list[str]) -> list[bytes]:
-        if len(self) > KEPT_CHUNKS:
-            self.clear()
+        if self.held > KEPT_BYTES:
+            self.forget()
         new = [c for c in chunks if c not in self]
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
-            self.update(zip(part, self.encoded(part)))
+            ids = self.encoded(part)
+            self.held += ENTRY_BYTES * len(part) + sum(map(len, part)) + sum(map(len, ids))
+            self.update(zip(part, ids))
         return [self[c] for c in chunks]
 
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
 
 def _escaped(text: str) -> str:
     return "".join(c if c.isalnum() else "\\" + c for c in text)
@@ -114,6 +122,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                 if with_ids:
                     columns.append(pa.array([t.astype(np.int32) for t in tokens], pa.list_(pa.int32())))
                 yield pa.record_batch(columns, names)
+        known.forget()  # the worker may go on to other work
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"

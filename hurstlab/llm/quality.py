@@ -129,8 +129,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return train([r["text"] for r in rows], [r["label"] for r in rows], sizes)
 
 
-def score_texts(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id and score, the probability that its text is good.
+def score_texts(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
+    """Per row: id and score, the probability that its text is good; with_text adds the text.
 
     A null or empty text has no n-gram and gets the score of a zero margin.  Repeated rows stay
     repeated; other columns are not read.
@@ -140,11 +140,12 @@ def score_texts(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", te
         for whole in batches:
             for part in slices(whole, "text"):
                 margin = margins(model.weights, *ngrams(read_words(part["text"])))
-                yield pa.record_batch([part["id"], pa.array(sigmoid(model.slope * margin + model.offset))], ["id", "score"])
+                columns = [part["id"], pa.array(sigmoid(model.slope * margin + model.offset)), *[part["text"]] * with_text]
+                yield pa.record_batch(columns, ["id", "score", *["text"] * with_text])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(score, f"id {kind}, score double" + ", text string" * with_text).withColumnRenamed("id", id_col)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,22 +25,29 @@ from hurstlab.sources.tables import read_table
 
 WORD_START = "▁"
 MAX_TOKENS = 4096
-KEPT_CHUNKS = 1_000_000
+KEPT_BYTES = 64 << 20
+ENTRY_BYTES = 150  # what Python adds to a remembered chunk
 
 
 class MergeCounter(dict):
-    """Token count of a chunk, remembered for up to KEPT_CHUNKS chunks."""
+    """Token count of a chunk, remembered until they take about KEPT_BYTES."""
 
     def __init__(self, ranks: dict[str, float]):
         super().__init__()
         self.ranks = ranks
+        self.held = 0
 
     def __missing__(self, chunk: str) -> int:
-        if len(self) >= KEPT_CHUNKS:
-            self.clear()
+        if self.held >= KEPT_BYTES:
+            self.forget()
+        self.held += ENTRY_BYTES + len(chunk)
         n = self[chunk] = merged_count(chunk.replace(" ", WORD_START), self.ranks)
         return n
 
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
 
 def merged_count(text: str, ranks: dict[str, float]) -> int:
     """Tokens of one text: symbols (a character outside the vocabulary counts its bytes) minus merges."""
@@ -116,6 +123,7 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 size = pc.cast(pc.fill_null(pc.binary_length(part["text"]), 0), pa.int64())
                 yield pa.record_batch([part["id"], size, pa.array(n), pa.array(n > max_tokens)],
                                       ["id", "n_bytes", "n_tokens", "over_limit"])
+        counts.forget()  # the worker may go on to other work
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -1,6 +1,7 @@
-"""Toxicity categories by a chain of linear classifiers.
+"""Toxicity by a chain of linear classifiers, one for each labelled category.
 
-Each category's model also sees the probabilities of the categories before it.  In training those
+Each category's model also sees the probabilities of the categories before it: whether a text is poor comes
+first, as toxic texts often are, and whether it is toxic last.  In training the earlier probabilities
 come from folds left out, so that later models meet them as uncertain as they will be.
 Features are words and word beginnings; only those that tell the classes apart are kept, so that
 the many harmless words of a long text do not add up.
@@ -28,13 +29,6 @@ FOLDS = 4
 STEPS = 150
 TOXIC_FROM = 0.5
 
-# A toxic text belongs to a category if it holds one of its words.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "moron", "stupid", "loser", "clown"),
-    "contempt": ("scum", "trash", "worthless", "pathetic", "disgusting"),
-}
-
-
 @dataclass
 class ToxicityModel:
     categories: list[str]
@@ -69,9 +63,7 @@ def training_parts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def telling(codes: np.ndarray, first: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
     """Features seen in at least three texts, those with the largest likelihood ratio against chance first."""
-    in_class = np.repeat(y == 1, np.diff(first))
-    a = np.bincount(codes[in_class], minlength=1 << BITS).astype(float)
-    b = np.bincount(codes[~in_class], minlength=1 << BITS).astype(float)
+    a, b = (np.bincount(codes[np.repeat(y == k, np.diff(first))], minlength=1 << BITS).astype(float) for k in (1, 0))
     n, m = max((y == 1).sum(), 1), max((y == 0).sum(), 1)
     share = (a + b) / (n + m)
     gain = sum(x * np.log(np.maximum(x, 1e-9) / np.maximum(k * share, 1e-9)) for x, k in ((a, n), (b, m)))
@@ -103,7 +95,10 @@ def kept(codes: np.ndarray, first: np.ndarray, places: np.ndarray) -> tuple[np.n
 
 
 def train(texts: list[str], labels: dict[str, np.ndarray]) -> ToxicityModel:
-    """Fit the chain in the order of `labels` (category: 0 or 1 per text)."""
+    """Fit the chain in the order of `labels` (category: 0 or 1 per text, -1 if not known).
+
+    Texts without a category's label take no part in its model.  A category without any gets probability 0.
+    """
     codes, first = training_parts(texts)
     n = len(texts)
     chosen = np.unique(np.concatenate([telling(codes, first, y, FEATURES) for y in labels.values()] or [np.zeros(0, int)]))
@@ -111,13 +106,17 @@ def train(texts: list[str], labels: dict[str, np.ndarray]) -> ToxicityModel:
     places[chosen] = np.arange(len(chosen))
     slots, text = kept(codes, first, places)
     earlier, weights, fold = np.zeros((n, 0)), [], np.arange(n) % FOLDS
+    def fitted(y: np.ndarray, learn: np.ndarray) -> np.ndarray:
+        if not learn.any():
+            return np.append(np.zeros(len(chosen) + earlier.shape[1]), -np.inf)
+        rows, number = learn[text], np.cumsum(learn) - 1
+        return logistic(slots[rows], number[text[rows]], earlier[learn], y[learn], len(chosen))
+
     for y in labels.values():
-        weights.append(logistic(slots, text, earlier, y, len(chosen)))
+        weights.append(fitted(y, y >= 0))
         unseen = np.zeros(n)
         for k in range(FOLDS):
-            learn, rows = fold != k, fold[text] != k
-            number = np.cumsum(learn) - 1
-            v = logistic(slots[rows], number[text[rows]], earlier[learn], y[learn], len(chosen))
+            v = fitted(y, (y >= 0) & (fold != k))
             unseen[fold == k] = probability(v, slots, text, earlier, len(chosen))[fold == k]
         earlier = np.hstack([earlier, unseen[:, None]])
     return ToxicityModel(list(labels), places, weights)
@@ -134,7 +133,7 @@ def predict(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, toxic (from a probability of TOXIC_FROM on) and the probability of each category.
+    """Per row: id, toxic (the last category, from a probability of TOXIC_FROM on) and the probability of each category.
 
     A null or empty text has no feature and is judged by the constants alone.  Repeated rows stay
     repeated; other columns are not read.
@@ -144,7 +143,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
         for whole in batches:
             for part in slices(whole, "text"):
                 p = predict(model, part["text"])
-                yield pa.record_batch([part["id"], pa.array(p[:, 0] >= TOXIC_FROM), *map(pa.array, p.T)], names)
+                yield pa.record_batch([part["id"], pa.array(p[:, -1] >= TOXIC_FROM), *map(pa.array, p.T)], names)
 
     names = ["id", "toxic", *(f"{c}_score" for c in model.categories)]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -152,14 +151,14 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
     return rows.mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "toxic",
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "toxic", quality: str = "quality",
         texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
     """Train on about `texts_per_class` labelled texts of each class that are not held out."""
-    sample, _ = labelled_sample(docs, labels, label, texts_per_class, id_col, text_col)
-    holds = {c: F.lower("text").rlike(r"\b(" + "|".join(w) + r")\b").cast("int") * F.col("label") for c, w in CATEGORY_WORDS.items()}
-    rows = sorted(sample.withColumns(holds).collect())
-    truth = {"toxic": [r["label"] for r in rows], **{c: [r[c] for r in rows] for c in holds}}
-    return train([r["text"] for r in rows], {c: np.array(y, int) for c, y in truth.items()})
+    sample, _ = labelled_sample(docs, labels, label, texts_per_class, id_col, text_col, [quality])
+    poor = F.coalesce(1 - F.when(F.col(quality).isin(0, 1), F.col(quality)), F.lit(-1)).cast("int")
+    rows = sample.select("text", "label", poor.alias("poor")).collect()
+    rows.sort()
+    return train([r["text"] for r in rows], {"poor": np.array([r["poor"] for r in rows], int), "toxic": np.array([r["label"] for r in rows], int)})
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hurstlab.llm.stored import stored
 from hurstlab.sources.tables import read_table
 
 # Host and path, and the verdict on all addresses under them.  The longest fitting rule wins.
@@ -50,16 +51,30 @@ def tokens_of(url: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.concat(F.lit("site:"), host)), labels, words))
 
 
+def twins(addresses: DataFrame, least: float) -> list[str]:
+    """(row, tokens) -> frequent tokens that stand in the same addresses as a token before them in the alphabet.
+
+    A rule needs only one of them, and combinations double with each.  Only tokens of at least `least`
+    addresses are frequent, so their number is bounded by the tokens of an address over the support.
+    """
+    held = addresses.select("row", F.explode("tokens").alias("token")).groupBy("token")
+    held = held.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("one"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("two")).where(F.col("n") >= least)
+    groups = held.groupBy("n", "one", "two").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return [t for r in groups.collect() for t in r["tokens"][1:]]
+
+
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """(url, bad) -> token combinations that go with bad addresses: tokens, confidence.
 
     A combination must hold for LEAST_ADDRESSES bad addresses, for `support` of all, and be bad at
     least as often as `confidence`, and LIFT times as often as addresses at large.  Addresses without a label take no part.
     """
-    known = labelled.where("bad is not null").withColumn("tokens", tokens_of(F.col("url")))
-    items = known.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items"))
-    n = items.count()
-    model = FPGrowth(minSupport=min(1.0, max(support, LEAST_ADDRESSES / max(n, 1))), minConfidence=confidence).fit(items)
+    known = stored(labelled.where("bad is not null").select("bad", tokens_of(F.col("url")).alias("tokens"), F.monotonically_increasing_id().alias("row")), "labelled")
+    n = known.count()
+    least = min(1.0, max(support, LEAST_ADDRESSES / max(n, 1)))
+    tokens = F.array_except("tokens", F.lit(twins(known, least * n)).cast("array<string>"))
+    items = known.select(F.when(F.col("bad"), F.concat(tokens, F.array(F.lit(BAD)))).otherwise(tokens).alias("items"))
+    model = FPGrowth(minSupport=least, minConfidence=confidence).fit(items)
     rules = model.associationRules.where((F.element_at("consequent", 1) == BAD) & (F.col("lift") >= LIFT))
     return rules.select(F.array_sort("antecedent").alias("tokens"), "confidence")
 
@@ -79,15 +94,16 @@ def judge(urls: DataFrame, labelled: DataFrame, id_col: str = "page_id", url_col
     """Per row: id, host, path, rule and verdict (allow or block).
 
     An address that is null or has no '://' has an empty host and path and fits no site rule.  Without
-    labels nothing is mined, and all other addresses are allowed.  Other columns are not read.
+    labels nothing is mined, and all other addresses are allowed.  Ids may repeat or be null: each row is
+    judged by its own address.  Other columns are not read.
     """
-    rows = urls.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
-    rows = rows.select("id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    rows = stored(urls.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.monotonically_increasing_id().alias("row")), "addresses")
+    rows = rows.select("id", "row", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rows = rows.withColumn("rule", site_rule(F.col("host"), F.col("path"), site_rules))
-    others = rows.where("rule is null").select("id", tokens_of(F.col("url")).alias("tokens"))
-    bad = matched(others, mine_rules(labelled)).withColumn("mined", F.lit("block"))
+    others = rows.where("rule is null").select(F.col("row").alias("id"), tokens_of(F.col("url")).alias("tokens"))
+    bad = matched(others, mine_rules(labelled)).select(F.col("id").alias("row"), F.lit("block").alias("mined"))
     given = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in site_rules.items()], F.col("mined"), F.lit("allow"))
-    return rows.join(bad, "id", "left").select(F.col("id").alias(id_col), "host", "path", "rule", given.alias("verdict"))
+    return rows.join(bad, "row", "left").select(F.col("id").alias(id_col), "host", "path", "rule", given.alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE = 5
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 SPACE, LETTER, MARK = 0, 1, 2
 

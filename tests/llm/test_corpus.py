@@ -61,7 +61,7 @@ def test_alignment_equals_plain_dynamic_programming():
         for i, x in enumerate(b):
             for j, y in enumerate(a):
                 best[i + 1, j + 1] = max(best[i, j] + (x == y), best[i, j + 1], best[i + 1, j])
-        assert near_duplicates.kept_shingles([(b, a)], 0.8)[0] == best[-1, -1]
+        assert near_duplicates.kept_words([(b, a)], 0.8)[0] == best[-1, -1]
 
 
 def test_items_inside_long_documents(spark, odd_rows):
@@ -82,6 +82,45 @@ def test_items_that_stand_in_parts(spark):
     assert {(r.doc_id, r.item_id, round(r.containment * 55)) for r in got.collect()} == {(1, 7, 51), (2, 7, 51)}
 
 
+def test_one_short_text_alone_is_searched(spark):
+    """A slice of documents may end with any single text."""
+    r = random.Random(6)
+    words = [str(r.random())[2:] for _ in range(2000)]
+    items = [(n, words[:n]) for n in (9, 14, 40, 300, 700)] + [(None, words[900:960])]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    rows = [(n, " ".join(words[:n])) for n in range(1, 801)] + [(0, " ".join(words[880:1000]))]
+    lone = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        got = contamination.contained_items(lone, table).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    runs = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} or {tuple(w)}
+    expected = {(d, i) for d, t in rows for i, w in items if len(runs(w) & runs(t.split())) >= 0.8 * len(runs(w))}
+    assert {(x.doc_id, x.item_id) for x in got} == expected and (0, None) in expected
+
+
+def test_language_learned_from_short_texts(spark):
+    model = language.train([" ".join(made(i, w, 6)) for i in range(60) for w in (EN, DE)], ["en", "de"] * 60)
+    rows = [(i, " ".join(made(500 + i, (EN, DE)[i % 2], 12))) for i in range(40)]
+    got = {r.doc_id: r.lang_pred for r in language.label_texts(docs(spark, rows), model).collect()}
+    assert sum(got[i] == ("en", "de")[i % 2] for i in got) >= 38
+    assert language.label_texts(docs(spark, rows).where("doc_id < 0"), model).count() == 0
+
+
+def test_lightly_edited_copies(spark):
+    """Five scattered words of 200 are changed: each stands in five shingles, but is one word."""
+    rows = []
+    for i in range(30):
+        text = made(700 + i, n=200)
+        edited = list(text)
+        for at in range(20, 200, 36):
+            edited[at] = f"changed{i}"
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(edited))]
+    got = near_duplicates.near_duplicates(docs(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(60)}
+
+
 def test_language_of_mixed_text(spark, odd_rows):
     model = language.train([" ".join(made(i, w)) for i in range(20) for w in (EN, DE)], ["en", "de"] * 20)
     rows = [(1, " ".join(made(91, EN))), (2, " ".join(made(92, DE))), (3, " ".join(made(93, EN, 50) + made(94, DE, 90))), (4, "123 45")]
@@ -97,10 +136,14 @@ def test_classifiers_learn_small_tables(spark, odd_rows):
     got = {r.doc_id: r.score for r in quality.score_texts(docs(spark, rows + odd_rows), model).collect()}
     assert all((got[i] > 0.5) == (i < 10) for i in range(20)) and all(0 <= got[i] <= 1 for i, _ in odd_rows)
     rude = [t.replace(" ", " idiot ", 1) for t in good]
-    chain = toxicity.train(good[:30] + rude[:30], {c: np.repeat([0, 1], 30) for c in ("toxic", "insult")})
+    chain = toxicity.train(good[:30] + rude[:30], {"poor": np.tile([0, 1, -1], 20), "toxic": np.repeat([0, 1], 30)})
     rows = [(i, t) for i, t in enumerate(good[30:] + rude[30:])]
     got = {r.doc_id: r.toxic for r in toxicity.score_texts(docs(spark, rows + odd_rows), chain).collect()}
     assert all(got[i] == (i >= 10) for i in range(20)) and len(got) == 26
+    untaught = toxicity.train([], {c: np.zeros(0, int) for c in ("poor", "toxic")})
+    assert [r.toxic_score for r in toxicity.score_texts(docs(spark, rows[:3]), untaught).collect()] == pytest.approx([0, 0, 0])
+    assert toxicity.score_texts(docs(spark, rows).where("doc_id < 0"), chain).count() == 0
+    assert quality.score_texts(docs(spark, rows).where("doc_id < 0"), model).count() == 0
 
 
 def test_nearest_equal_brute_force(spark):
@@ -108,7 +151,7 @@ def test_nearest_equal_brute_force(spark):
     values = r.normal(size=(300, 12)) * r.uniform(0.5, 2, (300, 1))
     values[100:160] = values[7]
     rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(values)]
-    rows += [(900, None, "x"), (920, [0.0] * 12, "x"), (940, [float("nan")] * 12, "x"), (960, [None] * 12, "x"), (980, [1.0], "x")]
+    rows += [(None, [1.0] * 12, "x"), (900, None, "x"), (920, [0.0] * 12, "x"), (940, [float("nan")] * 12, "x"), (960, [None] * 12, "x"), (980, [1.0], "x")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, id string").repartition(3)
     got = nearest.search(table, F.col("vec_id") % 20 == 0).collect()
     found = {q: [(x.vec_id, x.score) for x in sorted(got, key=lambda x: x.rank) if x.query_id == q] for q in range(0, 300, 20)}
@@ -149,3 +192,13 @@ def test_url_verdicts(spark):
     assert [got[i].verdict for i in range(9)] == ["allow", "block", "allow", "allow", "allow", "block", "allow", "block", "allow"]
     assert (got[0].host, got[0].path, got[2].host, got[4].path) == ("a.example.net", "/en/x", "", "")
     assert url_rules.judge(urls.where("page_id < 0"), labelled.where("bad is null")).count() == 0
+    again = spark.createDataFrame([(1, "http://bad.io/ads/1"), (1, "http://ok.io/z"), (None, "http://bad.io/ads/2"), (None, "http://ok.io/y")], "page_id long, url string")
+    assert sorted((r.host, r.verdict) for r in url_rules.judge(again, labelled).collect()) == [("bad.io", "block")] * 2 + [("ok.io", "allow")] * 2
+
+
+def test_tokens_that_stand_together_are_mined_once(spark):
+    together = "/".join(f"t{i}" for i in range(40))
+    labelled = spark.createDataFrame([(f"http://s{i % 7}.io/{together if i % 2 else 'news'}/{i}", bool(i % 2)) for i in range(80)], "url string, bad boolean")
+    assert url_rules.mine_rules(labelled).count() < 50
+    urls = spark.createDataFrame([(1, f"http://x.io/{together}"), (2, "http://x.io/news")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judge(urls, labelled).collect()} == {1: "block", 2: "allow"}
