@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hurstlab.llm import contamination, language, near_duplicates, packing, quality
@@ -16,21 +16,26 @@ from hurstlab.llm.stored import stored
 from hurstlab.sources.tables import read_table
 
 
-def whole_rows(docs: DataFrame) -> DataFrame:
-    """(row, text), where row holds all columns: scored as the id, each row keeps its own, even if doc_id repeats or is null."""
-    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+def rows_and_texts(docs: DataFrame) -> DataFrame:
+    """(row, text), where row holds the other columns: scored as the id, each row keeps its own, even if doc_id repeats or is null."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+
+
+def columns_of(scored: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of docs from scored rows and texts; some may be changed."""
+    return scored.select(*[changed.get(c, F.col("text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter; lang becomes the predicted language."""
-    found = language.label_texts(whole_rows(docs), language.fit(docs), "row").where(f"lang_pred != '{language.UNKNOWN}'")
-    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+    found = language.label_texts(rows_and_texts(docs), language.fit(docs), "row", with_text=True)
+    return columns_of(found.where(F.col("lang_pred") != language.UNKNOWN), docs, lang=F.col("lang_pred"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are likely poor."""
-    scores = quality.score_texts(whole_rows(docs), quality.fit(docs, read_table(spark, data_dir, "labels")), "row")
-    return scores.where(scores["score"] >= quality.KEEP_FROM).select("row.*")
+    scores = quality.score_texts(rows_and_texts(docs), quality.fit(docs, read_table(spark, data_dir, "labels")), "row", with_text=True)
+    return columns_of(scores.where(F.col("score") >= quality.KEEP_FROM), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
