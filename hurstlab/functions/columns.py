@@ -35,6 +35,14 @@ def join_on_keys(
     return left.join(r, cond, how).drop(*renamed.values())
 
 
+def freshly_shuffled(df: DataFrame) -> DataFrame:
+    """The small side of a join on a skewed key, spread anew.
+
+    The join then has a shuffle right below both sides, without which adaptive execution does not split a hot key's partition.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def finite(c: Column) -> Column:
     """True when a double is neither NULL, NaN nor infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))

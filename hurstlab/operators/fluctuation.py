@@ -39,30 +39,6 @@ def fluctuation_f0(rms: DataFrame, ikeys: Sequence[str]) -> DataFrame:
     return rms.groupBy(*ikeys, *SCALE_KEYS).agg(F.exp(F.avg(_log_term())).alias("f0"))
 
 
-def fluctuation_fq(rms: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
-    """``keys, scale_idx, scale, q_idx, q, fq`` for every q of the grid."""
-    df, p = with_params(rms.select(*ikeys, *SCALE_KEYS, "rms"), params, ["qs"])
-    ex = df.select(*ikeys, *SCALE_KEYS, "rms", F.posexplode(p["qs"]).alias("q_idx", "q"))
-    r, q = F.col("rms"), F.col("q")
-    term = F.when(q == 0, _log_term()).otherwise(F.when(r == 0, F.lit(0.0)).otherwise(F.pow(r, q)))
-    agg = ex.groupBy(*ikeys, *SCALE_KEYS, "q_idx", "q").agg(F.avg(term).alias("_m"))
-    m = F.col("_m")
-    fq = F.when(q == 0, F.exp(m)).otherwise(F.pow(m, F.try_divide(F.lit(1.0), q)))
-    return agg.select(*ikeys, *SCALE_KEYS, "q_idx", "q", fq.alias("fq"))
-
-
-def fluctuation_table(f2: DataFrame, fq: DataFrame, ikeys: Sequence[str]) -> DataFrame:
-    """``keys, scale_idx, scale, n_segments, f2, fq``: one record per scale, ``fq`` in q order."""
-    arr = fq.groupBy(*ikeys, "scale_idx").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("q_idx", "fq"))), lambda e: e["fq"]
-        ).alias("fq")
-    )
-    return f2.join(arr, on=[*ikeys, "scale_idx"]).select(
-        *ikeys, *SCALE_KEYS, "n_segments", "f2", "fq"
-    )
-
-
 def fluctuations(rms: DataFrame, ikeys: Sequence[str], params: Params) -> DataFrame:
     """``keys, scale_idx, scale, q_idx, q, n_segments, f2, fq`` in one grouped aggregate.
 
@@ -84,7 +60,7 @@ def fluctuations(rms: DataFrame, ikeys: Sequence[str], params: Params) -> DataFr
 
 
 def fluctuation_records(fluct: DataFrame, ikeys: Sequence[str]) -> DataFrame:
-    """:func:`fluctuation_table` from the output of :func:`fluctuations`, in one grouped aggregate."""
+    """``keys, scale_idx, scale, n_segments, f2, fq``: one record per scale, ``fq`` in q order, from :func:`fluctuations`."""
     return fluct.groupBy(*ikeys, *SCALE_KEYS).agg(
         F.max("n_segments").alias("n_segments"),
         F.max(F.when(F.col("q_idx") == 0, F.col("f2"))).alias("f2"),

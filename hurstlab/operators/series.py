@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hurstlab.functions.columns import is_bad_value, key_list
+from hurstlab.functions.columns import freshly_shuffled, is_bad_value, key_list
 from hurstlab.functions.keys import decode_keys, encode_keys
 
 ROWS_PER_BLOCK = 4096
@@ -179,6 +179,19 @@ def _block_table(blocked: DataFrame, ikeys: list[str], value: str) -> DataFrame:
     )
 
 
+def _split_overfull(blocked: DataFrame, ikeys: list[str], order_by: str, rows_per_block: int, max_blocks: int) -> DataFrame:
+    """Cut blocks of more than twice ``rows_per_block`` readings into equal spans of their own range.
+
+    Only overfull blocks are joined, so the joined table is small and broadcast once measured, if it is not empty.
+    """
+    full = blocked.groupBy(*ikeys, BLOCK).agg(F.count(F.lit(1)).alias("_rows"), F.min(order_by).alias("_lo"), F.max(order_by).alias("_hi"))
+    parts = F.least(F.ceil(F.col("_rows") / rows_per_block), F.lit(max_blocks))
+    span = F.ceil((F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1) / parts).cast("long")
+    full = full.where(F.col("_rows") > 2 * rows_per_block).select(*ikeys, BLOCK, F.col("_lo").cast("long").alias("_lo"), span.alias("_span"))
+    own = F.coalesce(F.expr(f"(cast(`{order_by}` as bigint) - _lo) div _span"), F.lit(0))
+    return blocked.join(full, [*ikeys, BLOCK], "left").withColumn(BLOCK, F.col(BLOCK) * MAX_BLOCKS_PER_SERIES + own).drop("_lo", "_span")
+
+
 def scan_series(
     df: DataFrame,
     keys: str | Sequence[str] | None,
@@ -188,12 +201,16 @@ def scan_series(
     dedup_on: Sequence[str] | None = None,
     rows_per_block: int = ROWS_PER_BLOCK,
     max_blocks: int = MAX_BLOCKS_PER_SERIES,
+    split_rounds: int = 0,
 ) -> SeriesScan:
     """Partition readings of keyed series into blocks (see the module docstring).
 
     ``order_by`` is an integer column giving the order within a series (ties,
     if any, are ordered by ``tie_break``).  ``dedup_on`` names columns whose
     equal values mark copies of one reading; copies must share ``order_by``.
+
+    Blocks are equal spans of ``order_by``.  Where its values are clustered, as when one lies far off, most
+    readings may fall into one span: up to two ``split_rounds`` cut each overfull block again, by its own range.
     """
     keys = key_list(keys)
     extra = [c for c in (dedup_on or []) if c not in (*keys, order_by, value)]
@@ -211,16 +228,16 @@ def scan_series(
     span = F.greatest(
         F.ceil((F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1) / nblocks), F.lit(1)
     ).cast("long")
-    # A shuffle right below the join lets adaptive execution split the partition of a hot series.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = pre.select(*ikeys, F.col("_lo").cast("long").alias("_lo"), span.alias("_span")).repartition(partitions)
+    spans = freshly_shuffled(pre.select(*ikeys, F.col("_lo").cast("long").alias("_lo"), span.alias("_span")))
 
     blocked = (
         base.join(spans, on=ikeys)
         .withColumn(BLOCK, F.expr(f"(cast(`{order_by}` as bigint) - _lo) div _span"))
         .drop("_lo", "_span")
-        .repartition(*ikeys, BLOCK)
     )
+    for _ in range(split_rounds):
+        blocked = _split_overfull(blocked, ikeys, order_by, rows_per_block, max_blocks)
+    blocked = blocked.repartition(*ikeys, BLOCK)
     if dedup_on:
         blocked = blocked.dropDuplicates([*ikeys, BLOCK, *dedup_on])
     blocks = _block_table(blocked, ikeys, value)

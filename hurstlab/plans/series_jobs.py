@@ -20,7 +20,7 @@ from hurstlab.operators.analysis import Analysis, analyze, analyze_profile
 from hurstlab.operators.fit import CROSSOVER_COLUMNS, crossovers
 from hurstlab.operators.series import scan_series
 from hurstlab.params import DEFAULT_PARAMS, SHORT_SCALES, WIDE_Q, AnalysisParams
-from hurstlab.sources.tables import output_dir, read_table
+from hurstlab.sources.tables import output_dir, read_table, written
 
 SERIES_KEY = "series_id"
 # A reading is late when it landed more than this long after its measurement time.
@@ -52,8 +52,8 @@ def dedup_samples(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``series_id, idx, seq, value``: readings numbered 0 .. n-1 by ``seq``."""
-    scan = scan_series(readings(spark, data_dir), SERIES_KEY, "seq", "value", dedup_on=["sample_id"])
+    """``series_id, idx, seq, value``: readings numbered 0 .. n-1 by ``seq``, however its values are spread."""
+    scan = scan_series(readings(spark, data_dir), SERIES_KEY, "seq", "value", dedup_on=["sample_id"], split_rounds=2)
     out = scan.indexed().select(*scan.ikeys, "idx", "seq", "value")
     return decode_keys(out, scan.keys)
 
@@ -376,18 +376,17 @@ def analysis_to_tables(
 ) -> DataFrame:
     """Run the analysis once and write three tables under ``output``.
 
-    ``fluctuations`` (series and scale_idx), then ``results`` (one row per
-    series) and ``spectrum`` (series and q_idx, with h and tau) computed from
-    the written fluctuation table, so all three agree.  A rerun replaces the
+    ``fluctuations`` (series and scale_idx), ``results`` (one row per series)
+    and ``spectrum`` (series and q_idx, with h and tau).  All are derived from one written
+    table of series and their fluctuations, so they agree.  A rerun replaces the
     earlier output.  Returns the results table.
     """
     out = output_dir(spark, output, "analysis_tables")
     a = samples_analysis(readings(spark, data_dir))
-    fl_path, st_path = os.path.join(out, "fluctuations"), os.path.join(out, "series")
-    a.out("stats").write.mode("overwrite").parquet(st_path)
-    round_doubles(a.out("fluctuations"), digits).write.mode("overwrite").parquet(fl_path)
-    fl = spark.read.parquet(fl_path)
-    stats = spark.read.parquet(st_path)
+    series = a.stats.join(a.fluctuations, a.ikeys, "left")
+    run = written(round_doubles(decode_keys(series, a.keys), digits), os.path.join(out, "series"))
+    stats = run.select(SERIES_KEY, "n", "n_bad").distinct()
+    fl = written(run.where("scale_idx is not null").drop("n", "n_bad", "mean"), os.path.join(out, "fluctuations"))
     b = analysis_from_fluctuations(fl, stats, [SERIES_KEY], DEFAULT_PARAMS)
     res_path, sp_path = os.path.join(out, "results"), os.path.join(out, "spectrum")
     round_doubles(b.results, digits).write.mode("overwrite").parquet(res_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hurstlab.functions.columns import freshly_shuffled
 from hurstlab.sources.uploads import NUMBER_PATTERN
 
 # Text of a profile file's name that carries the profile id.
@@ -37,7 +38,8 @@ def valid_profiles(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     verdict = per_profile.select("profile_id", reason.alias("reason"))
     accepted = verdict.where(F.col("reason").isNull()).select("profile_id")
     rejected = verdict.where(F.col("reason").isNotNull())
-    good = per_idx.join(accepted, "profile_id", "left_semi").select(
+    # A semi join would move below the aggregate, which then keeps a long profile in one task.
+    good = per_idx.join(freshly_shuffled(accepted), "profile_id").select(
         "profile_id", "idx", F.col("_lo").alias("profile")
     )
     return good, rejected
@@ -78,5 +80,5 @@ def read_profile_csv(
     )
     rejected = verdict.where(F.col("_bad") > 0).select("file_path", "first_bad_line_text")
     good_files = verdict.where(F.col("_bad") == 0).select("file_path")
-    rows = parsed.join(good_files, "file_path", "left_semi").select("profile_id", "idx", "yval")
+    rows = parsed.join(freshly_shuffled(good_files), "file_path", "left_semi").select("profile_id", "idx", "yval")
     return rows, rejected

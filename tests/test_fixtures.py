@@ -84,7 +84,7 @@ def test_zero_rms_segments(spark, rms, expected):
         [(1, 0, 4, j, r) for j, r in enumerate(rms)], "k long, scale_idx int, scale int, segment long, rms double"
     )
     p = AnalysisParams(q_min=-2, q_max=2, q_count=3)
-    got = [r.fq for r in fluctuation.fluctuation_fq(df, ["k"], p).orderBy("q_idx").collect()]
+    got = [r.fq for r in fluctuation.fluctuations(df, ["k"], p).orderBy("q_idx").collect()]
     assert got == approx(expected)
 
 

@@ -1,8 +1,14 @@
 """A series that holds most readings must not land in one task."""
 
+import numpy as np
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hurstlab.operators.selection import medians
 from hurstlab.operators.series import scan_series
+from hurstlab.sources.profiles import read_profile_csv, valid_profiles
+from hurstlab.sources.uploads import parse_uploads
 
 # Thresholds small enough for the test's table, and no broadcast that would avoid the shuffled join.
 SETTINGS = {
@@ -14,17 +20,60 @@ SETTINGS = {
 }
 
 
-def test_join_of_a_hot_series_is_split(spark):
-    series = F.when(F.col("id") % 10 == 0, F.col("id") % 100).otherwise(1)
-    rows = spark.range(0, 40000, 1, 8).select(series.alias("series_id"), F.col("id").alias("seq"), F.rand(1).alias("value"))
+@pytest.fixture
+def no_broadcast(spark):
     before = {k: spark.conf.get(k, None) for k in SETTINGS}
-    try:
-        for k, v in SETTINGS.items():
-            spark.conf.set(k, v)
-        blocked = scan_series(rows, "series_id", "seq").blocked
-        assert len(blocked.collect()) == 40000
-        plan = blocked._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-    assert "SortMergeJoin(skew=true)" in plan
+    for k, v in SETTINGS.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def is_split(df, n):
+    assert len(df.collect()) == n
+    return "SortMergeJoin(skew=true)" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def hot(spark, key):
+    """40,000 rows, nine tenths of which have key 1."""
+    return spark.range(0, 40000, 1, 8).select(F.when(F.col("id") % 10 == 0, F.col("id") % 100 + 10).otherwise(1).alias(key), "id", F.rand(1).alias("value"))
+
+
+def test_join_of_a_hot_series_is_split(spark, no_broadcast):
+    assert is_split(scan_series(hot(spark, "series_id").withColumnRenamed("id", "seq"), "series_id", "seq").blocked, 40000)
+
+
+def test_join_of_a_long_uploaded_file_is_split(spark, no_broadcast):
+    lines = hot(spark, "k").select(F.col("k").cast("string").alias("file_name"), F.col("id").alias("line_no"), F.col("value").cast("string").alias("line"))
+    assert is_split(parse_uploads(lines)[0], 40000)
+
+
+def test_join_of_a_long_delivered_profile_is_split(spark, no_broadcast, tmp_path):
+    place = F.row_number().over(Window.partitionBy("profile_id").orderBy("id")).cast("long") - 1
+    points = hot(spark, "profile_id").select("profile_id", place.alias("idx"), F.col("value").alias("yval"))
+    points.repartition(8).write.parquet(str(tmp_path / "points"))
+    assert is_split(valid_profiles(spark.read.parquet(str(tmp_path / "points")))[0], 40000)
+
+
+def test_join_of_a_long_profile_file_is_split(spark, no_broadcast, tmp_path):
+    lines = hot(spark, "k").select("k", F.concat_ws(",", "id", "value").alias("line"))
+    lines.repartition("k").write.partitionBy("k").text(str(tmp_path / "files"))
+    assert is_split(read_profile_csv(spark, str(tmp_path / "files"), r"k=(\d+)")[0], 40000)
+
+
+def test_one_reading_far_off_leaves_no_large_block(spark):
+    rows = hot(spark, "series_id").withColumn("seq", F.when(F.col("id") == 39999, F.lit(10**15)).when(F.col("id") > 30000, F.col("id") + 10**9).otherwise(F.col("id")))
+    scan = scan_series(rows, "series_id", "seq", rows_per_block=500, split_rounds=2)
+    assert scan.blocked.groupBy("series_id", "_block").count().agg(F.max("count")).first()[0] <= 1000
+    order = Window.partitionBy("series_id").orderBy("seq")
+    expected = rows.select("series_id", "seq", (F.row_number().over(order) - 1).cast("long").alias("idx"))
+    assert scan.indexed().select("series_id", "seq", "idx").exceptAll(expected).count() == 0
+
+
+def test_medians_equal_sorting(spark):
+    r = np.random.default_rng(4)
+    groups = {"a": r.normal(size=501), "b": r.normal(size=40), None: np.repeat([0.5, 0.25], [3, 3]), "c": [1.5], "d": [-0.1, -0.1, 7.0, 8.0]}
+    rows = [(k, 1, float(v)) for k, own in groups.items() for v in own] + [("a", 1, None), ("none", 1, None)]
+    got = {x.k: x.median for x in medians(spark.createDataFrame(rows, "k string, day int, v double"), ["k", "day"], "v", 1 / 64).collect()}
+    assert got == {k: np.median(own) for k, own in groups.items()}

@@ -18,7 +18,6 @@ def test_written_tables_agree_with_direct_analysis(spark, sf001, tmp_path):
             if d[c] is None:
                 assert w[c] is None, (sid, c)
             else:
-                # The stored fluctuation table is rounded to 6 places before the fits.
                 assert w[c] == pytest.approx(d[c], abs=tol), (sid, c)
     spectrum = spark.read.parquet(str(tmp_path / "spectrum")).collect()
     fluct = spark.read.parquet(str(tmp_path / "fluctuations"))
