@@ -188,9 +188,10 @@ def aligned(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np
             end += 1
         rows = np.array(close[start:end])
         for least in (max(FEW_EDITS, similarity), similarity):
-            rows = rows[~found[rows]]
-            if len(rows):
-                found[rows] = kept_words([sorted(pairs[i], key=len) for i in rows], least) >= [needed[i] for i in rows]
+            # A narrow band has no room for pairs that differ more in length.
+            fitting = np.array([i for i in rows if not found[i] and min(map(len, pairs[i])) >= least / (1 + least) * sum(map(len, pairs[i])) - 1e-9], int)
+            if len(fitting):
+                found[fitting] = kept_words([sorted(pairs[i], key=len) for i in fitting], least) >= [needed[i] for i in fitting]
         start = end
     return found
 

@@ -64,6 +64,24 @@ def test_alignment_equals_plain_dynamic_programming():
         assert near_duplicates.kept_words([(b, a)], 0.8)[0] == best[-1, -1]
 
 
+def test_alignment_decides_like_plain_dynamic_programming():
+    r = np.random.default_rng(9)
+    pairs = []
+    for n in [*range(1, 60), *[200] * 60]:
+        a = r.integers(0, 40, n).astype(np.uint32)
+        b = np.delete(a, r.integers(0, n, r.integers(0, max(n // 4, 1) + 1)))
+        b = np.insert(b, r.integers(0, len(b) + 1, r.integers(0, n // 8 + 1)), 99).astype(np.uint32)
+        pairs.append((a, b) if n % 2 else (b, a))
+    expected = []
+    for a, b in pairs:
+        best = np.zeros(len(b) + 1, int)
+        for x in a:
+            diagonal = best[:-1] + (b == x)
+            best[1:] = np.maximum.accumulate(np.maximum(diagonal, best[1:]))
+        expected.append(best[-1] >= 0.85 / 1.85 * (len(a) + len(b)) - 1e-9)
+    assert near_duplicates.aligned(pairs, 0.85).tolist() == expected and 20 < sum(expected) < 110
+
+
 def test_items_inside_long_documents(spark, odd_rows):
     items = [(i, " ".join(made(100 + i, n=12 + 9 * i))) for i in range(8)]
     rows = [(i, " ".join(made(200 + i, n=3000) + t.split() + made(300 + i, n=i * 40))) for i, t in items]
