@@ -12,6 +12,7 @@ from hurstlab.sources.uploads import parse_uploads
 
 # Thresholds small enough for the test's table, and no broadcast that would avoid the shuffled join.
 SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
