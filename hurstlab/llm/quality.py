@@ -56,6 +56,16 @@ def read_words(texts: pa.Array) -> Words:
     return words_of(texts, lower=False, marks=True)
 
 
+def training_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts, read a slice at a time, as reading takes many times a text's size."""
+    codes, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for part in slices(pa.record_batch([pa.array(texts, pa.string())], ["text"]), "text"):
+        found, first = ngrams(read_words(part["text"]))
+        codes.append(found.astype(np.int32))
+        counts.append(np.diff(first))
+    return np.concatenate(codes), np.cumsum(np.concatenate(counts))
+
+
 def log_count_ratio(codes: np.ndarray, first: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Per n-gram, log of its share in class 1 against class 0, smoothed by one."""
     good = np.repeat(y > 0, np.diff(first))
@@ -111,7 +121,7 @@ def train(texts: list[str], labels: list[int], sizes: dict[int, int]) -> Quality
     share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
     if len(set(y)) < 2:
         return QualityModel(np.zeros(1 << BITS), 1.0, float(np.log(share / (1 - share))))
-    codes, first = ngrams(read_words(pa.array(texts, pa.string())))
+    codes, first = training_ngrams(texts)
     margin, fold = np.zeros(len(y)), np.arange(len(y)) % FOLDS
     for k in range(FOLDS):
         inside = np.repeat(fold != k, np.diff(first))
