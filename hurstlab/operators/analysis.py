@@ -38,7 +38,7 @@ class Analysis:
     ikeys: list[str]
     params: Params
     stats: DataFrame
-    profile: DataFrame
+    profile: DataFrame | None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def out(self, name: str) -> DataFrame:

@@ -120,6 +120,20 @@ class SeriesScan:
         return out
 
 
+def reading_totals(value: str) -> list[Column]:
+    """Aggregates over readings: rows, bad ones, exact decimal sum and how many values it could hold, and plain sum."""
+    v = F.col(value)
+    bad = is_bad_value(v)
+    exact = F.when(~bad, v).try_cast(EXACT_SUM_TYPE)
+    return [
+        F.count(F.lit(1)).alias("_cnt"),
+        F.sum(bad.cast("long")).alias("_nbad"),
+        F.try_sum(exact).alias("_dsum"),
+        F.count(exact).alias("_dok"),
+        F.sum(F.when(~bad, v)).alias("_fsum"),
+    ]
+
+
 def _block_table(blocked: DataFrame, ikeys: list[str], value: str) -> DataFrame:
     """Per block: counts and sums, the series totals and mean, and the block's offsets.
 
@@ -129,16 +143,7 @@ def _block_table(blocked: DataFrame, ikeys: list[str], value: str) -> DataFrame:
     readings, is computed in exact decimal arithmetic from the exact block sums,
     so it does not lose digits however long the series is.
     """
-    v = F.col(value)
-    bad = is_bad_value(v)
-    exact = F.when(~bad, v).try_cast(EXACT_SUM_TYPE)
-    per_block = blocked.groupBy(*ikeys, BLOCK).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.sum(bad.cast("long")).alias("_nbad"),
-        F.try_sum(exact).alias("_dsum"),
-        F.count(exact).alias("_dok"),
-        F.sum(F.when(~bad, v)).alias("_fsum"),
-    )
+    per_block = blocked.groupBy(*ikeys, BLOCK).agg(*reading_totals(value))
     whole = Window.partitionBy(*ikeys)
     before = Window.partitionBy(*ikeys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     # The exact path needs every block's decimal sum (no overflow, no value beyond the decimal range).
