@@ -13,11 +13,11 @@ from hurstlab.plans.series_jobs import (ROLLING_STEP, ROLLING_WINDOW, crossover_
                                         rolling_spectrum)
 
 
-def dfa_hurst(x: np.ndarray, params=DEFAULT_PARAMS):
-    """Hurst exponent, mse and r2 of one series, straight from the definitions."""
+def residual_rms(x: np.ndarray, params=DEFAULT_PARAMS) -> list[np.ndarray]:
+    """Per scale, each segment's RMS about its trend line, straight from the definitions."""
     y = np.cumsum(x - x.mean())
     l1, l2 = params.l1, params.l2
-    f2 = []
+    found = []
     for s in params.scales:
         pos = np.arange(s)
         sx = math.sqrt((s * s - 1) / 12)
@@ -29,9 +29,14 @@ def dfa_hurst(x: np.ndarray, params=DEFAULT_PARAMS):
             sy = math.sqrt(v)
             g = 0.0 if sy == 0 else math.copysign(max(abs(c) - l1, 0.0), c) * sy / (sy + l2)
             rms.append(math.sqrt(max(v - c * c, 0.0) + (c - g) ** 2))
-        f2.append(math.sqrt(np.mean(np.square(rms))))
+        found.append(np.array(rms))
+    return found
+
+
+def dfa_hurst(x: np.ndarray, params=DEFAULT_PARAMS):
+    """Hurst exponent, mse and r2 of one series."""
     u = np.log2(np.array(params.scales, dtype=float))
-    w = np.log2(np.array(f2))
+    w = np.log2([np.sqrt(np.mean(np.square(rms))) for rms in residual_rms(x, params)])
     slope, icpt = np.polyfit(u, w, 1)
     sse = float(np.sum((w - (slope * u + icpt)) ** 2))
     return slope, sse / (len(u) - 2), 1 - sse / float(np.sum((w - w.mean()) ** 2))
