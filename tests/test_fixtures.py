@@ -88,6 +88,13 @@ def test_zero_rms_segments(spark, rms, expected):
     assert got == approx(expected)
 
 
+def test_fluctuations_meet_by_series_before_they_are_dealt_out_by_q(spark):
+    df = spark.createDataFrame([(1, 0, 4, 0, 1.0)], "k long, scale_idx int, scale int, segment long, rms double")
+    by_q = fluctuation.fluctuations(df, ["k"], AnalysisParams(q_count=3)).groupBy("k", "q_idx").count()
+    plan = by_q._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
+
+
 @pytest.mark.parametrize(
     "points, intercept, slope, icpt, r2, mse",
     [
