@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hurstlab.operators import series
 from hurstlab.operators.selection import medians
-from hurstlab.operators.series import scan_series
+from hurstlab.operators.series import reading_parts, scan_series
 from hurstlab.sources.profiles import read_profile_csv, valid_profiles
 from hurstlab.sources.uploads import parse_uploads
 
@@ -72,6 +73,13 @@ def test_one_reading_far_off_leaves_no_large_block(spark):
     assert scan.indexed().select("series_id", "seq", "idx").exceptAll(expected).count() == 0
 
 
+def test_tasks_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 500)
+    rows = hot(spark, "series_id").withColumnRenamed("id", "seq")
+    blocked = scan_series(rows, "series_id", "seq", rows_per_block=100, parts=reading_parts(rows)).blocked
+    assert blocked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2500
+
+
 def test_medians_equal_sorting(spark):
     r = np.random.default_rng(4)
     groups = {"a": r.normal(size=501), "b": r.normal(size=40), None: np.repeat([0.5, 0.25], [3, 3]), "c": [1.5], "d": [-0.1, -0.1, 7.0, 8.0]}
