@@ -31,7 +31,7 @@ from hurstlab.params import (
 )
 from hurstlab.plans.series_jobs import SERIES_KEY, readings
 from hurstlab.operators.segments import assign_segments, segment_moments
-from hurstlab.operators.series import BLOCK, SeriesScan, scan_series
+from hurstlab.operators.series import BLOCK, SeriesScan, reading_parts, scan_series
 from hurstlab.sources.tables import output_dir, read_table, written
 
 # Effective parameter columns of a request, their types and defaults.
@@ -149,7 +149,7 @@ def requested_moments(scan: SeriesScan, wanted: DataFrame) -> DataFrame:
 
 def requested_analysis_plan(param_sets: DataFrame, params: KeyedParams, samples: DataFrame) -> Analysis:
     """The analysis of every (series, parameter set) of ``param_sets``."""
-    scan = scan_series(samples, SERIES_KEY, "seq", "value", dedup_on=["sample_id"])
+    scan = scan_series(samples, SERIES_KEY, "seq", "value", dedup_on=["sample_id"], parts=reading_parts(samples))
     flag = null_flag(SERIES_KEY)
     if flag in scan.ikeys:
         param_sets = param_sets.withColumn(flag, F.lit(False))
