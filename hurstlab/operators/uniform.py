@@ -26,7 +26,7 @@ def evenly_spaced(scan: SeriesScan) -> DataFrame:
     ranges = begins.select(*keys, BLOCK, F.lead("_first").over(by_block).alias("_nt"), F.lead("_fv").over(by_block).alias("_nv"),
                            F.min("_first").over(whole).alias("_a"), F.max("_last").over(whole).alias("_b"))
     good = scan.stats.where("n_bad = 0").select(*keys, "n")
-    rows = points.join(ranges, [*keys, BLOCK]).join(good, keys).where("_a < _b")
+    rows = points.join(ranges.join(good, keys).where("_a < _b").hint("shuffle_hash"), [*keys, BLOCK])
     within = Window.partitionBy(*keys, BLOCK).orderBy(at)
     rows = rows.select(*keys, "_v", "_a", "_b", "n", F.col(at).alias("_t"),
                        F.coalesce(F.lead(at).over(within), "_nt").alias("_to"), F.coalesce(F.lead("_v").over(within), "_nv").alias("_tv"))

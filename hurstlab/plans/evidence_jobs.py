@@ -12,7 +12,7 @@ from hurstlab.operators.analysis import RESULT_COLUMNS, Analysis, analyze
 from hurstlab.operators.fit import series_base
 from hurstlab.operators.periodogram import spectral_hurst
 from hurstlab.operators.regimes import steady_regimes
-from hurstlab.operators.series import scan_series
+from hurstlab.operators.series import reading_parts, scan_series
 from hurstlab.operators.uniform import evenly_spaced
 from hurstlab.operators.wavelet import leader_cumulants
 from hurstlab.params import DEFAULT_PARAMS, SHORT_SCALES, AnalysisParams
@@ -56,11 +56,13 @@ def regime_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     alone on short scales; their exponents are split into regimes of steady value
     (:func:`~hurstlab.operators.regimes.steady_regimes`).  A task holds one exponent for each 1,024 readings of a series.
     """
-    scan = scan_series(readings(spark, data_dir), SERIES_KEY, "seq", "value", dedup_on=["sample_id"])
+    samples = readings(spark, data_dir)
+    parts = reading_parts(samples)
+    scan = scan_series(samples, SERIES_KEY, "seq", "value", dedup_on=["sample_id"], parts=parts)
     rows = decode_keys(scan.indexed(good_only=True), scan.keys)
     rows = rows.withColumn("stretch", F.expr(f"idx div {STRETCH}")).where(f"stretch < n div {STRETCH}").select(SERIES_KEY, "stretch", "idx", "seq", "value")
     keys = [SERIES_KEY, "stretch"]
-    hurst = analyze(rows, keys, "idx", "value", AnalysisParams(**SHORT_SCALES)).out("hurst").where("hurst is not null")
+    hurst = analyze(rows, keys, "idx", "value", AnalysisParams(**SHORT_SCALES), parts=parts).out("hurst").where("hurst is not null")
     extent = rows.groupBy(*keys).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
 
     def split(table: pa.Table) -> pa.Table:
@@ -127,9 +129,10 @@ def uniform_time_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     Estimates are also NULL where all readings are equal or have one time.
     """
     timed = readings(spark, data_dir).select(SERIES_KEY, F.unix_micros("ts").alias("micros"), "value", "sample_id")
-    scan = scan_series(timed, SERIES_KEY, "micros", "value", dedup_on=["sample_id"])
+    parts = reading_parts(timed)
+    scan = scan_series(timed, SERIES_KEY, "micros", "value", dedup_on=["sample_id"], parts=parts)
     even = decode_keys(evenly_spaced(scan), scan.keys)
-    found = analyze(even, SERIES_KEY, "idx", "value").results.drop("n", "n_scales")
+    found = analyze(even, SERIES_KEY, "idx", "value", parts=parts).results.drop("n", "n_scales")
     varied = scan.blocked.groupBy(*scan.ikeys).agg((F.min("value") < F.max("value")).alias("_varied"))
     base = series_base(scan.stats, scan.ikeys, DEFAULT_PARAMS).drop("_good")
     out = base.join(found, scan.ikeys, "left").join(varied, scan.ikeys)
