@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hurstlab.plans import series_jobs
 from hurstlab.plans.delivered_jobs import profile_hurst
 from hurstlab.plans.report_jobs import missing_estimates, site_cross_correlation
 from hurstlab.plans.series_jobs import SHUFFLED_COPIES, hurst_exponent, shuffled_series_test
@@ -56,6 +57,13 @@ def test_shuffled_copies_match_brute_force(spark, fleet):
         assert got[series][1:] == (None,) * 5
 
 
+def test_shuffled_copies_of_long_series_equal_those_of_short_ones(spark, fleet, monkeypatch):
+    short = shuffled_series_test(spark, fleet[0]).orderBy("series_id").toPandas()
+    monkeypatch.setattr(series_jobs, "SHORT_SERIES", 100)
+    long = shuffled_series_test(spark, fleet[0]).orderBy("series_id").toPandas()
+    pd.testing.assert_frame_equal(short, long, rtol=1e-9)
+
+
 def test_cross_correlation_matches_brute_force(spark, fleet):
     folder, table = fleet
     days = {}
