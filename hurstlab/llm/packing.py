@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hurstlab.llm.chunks import chunks_of
 from hurstlab.llm.stored import stored
@@ -33,6 +35,18 @@ RANKED_TOGETHER = 20_000
 # Unicode white space outside ASCII.  Before a space it joins that space in one token.
 WIDE_SPACE_THEN_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
 
+# A word that byte-level tokenizers never cut before they merge: an optional space, then Latin letters.
+LATIN_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
+
+
+def byte_symbols(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What a byte-level tokenizer writes for a space and each Latin letter; None for tokenizers of another kind."""
+    cutter = tokenizer.pre_tokenizer
+    if not isinstance(cutter, ByteLevel) or cutter.add_prefix_space or not cutter.use_regex or tokenizer.normalizer:
+        return None
+    return {ord(c): cutter.pre_tokenize_str(c)[0][0] for c in " " + LATIN_LETTERS}
+
 
 class ChunkIds(dict):
     """Token ids (as little-endian 32-bit bytes) of chunks, remembered until they take about KEPT_BYTES."""
@@ -43,8 +57,18 @@ class ChunkIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = "|".join(map(_escaped, (t.content for t in self.tokenizer.get_added_tokens_decoder().values())))
+        self.symbols = byte_symbols(self.tokenizer)
 
     def encoded(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text.  Single words go straight to the merges, which takes a third of the time."""
+        if self.symbols is None:
+            return self.encoded_whole(texts)
+        merged, symbols = self.tokenizer.model.tokenize, self.symbols
+        found = [b"".join(t.id.to_bytes(4, "little") for t in merged(c.translate(symbols))) if WORD.fullmatch(c) else None for c in texts]
+        others = iter(self.encoded_whole([c for c, ids in zip(texts, found) if ids is None]))
+        return [next(others) if ids is None else ids for ids in found]
+
+    def encoded_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def of(self, chunks: list[str]) -> list[bytes]:
@@ -84,7 +108,7 @@ def token_ids(texts: pa.Array, ids: ChunkIds) -> tuple[np.ndarray, np.ndarray]:
     whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
     codes, chunks, first = chunks_of(pc.if_else(odd, "", texts), at_marks=True)
     known = ids.of(chunks.to_pylist())
-    known += ids.encoded([texts[int(i)].as_py() for i in whole]) + [np.array([END_OF_TEXT], "<u4").tobytes()]
+    known += ids.encoded_whole([texts[int(i)].as_py() for i in whole]) + [np.array([END_OF_TEXT], "<u4").tobytes()]
     n = len(texts)
     text = np.append(whole, np.arange(n))  # after a text's chunks: its code if encoded whole, then the closing token
     order = np.argsort(text, kind="stable")

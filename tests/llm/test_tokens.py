@@ -8,7 +8,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from hurstlab.llm.packing import END_OF_TEXT, best_two_fit, pack
+from hurstlab.llm.packing import END_OF_TEXT, LATIN_LETTERS, ChunkIds, best_two_fit, pack
 from hurstlab.llm.token_counts import count_tokens
 
 
@@ -52,6 +52,18 @@ def test_packed_sequences_hold_the_documents(spark, odd_texts, tokenizer_dir):
     assert len(sequences) <= 1.02 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_single_words_need_only_the_merges(tokenizer_dir, monkeypatch):
+    ids = ChunkIds(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    words = [space + a + b for space in ("", " ") for a in LATIN_LETTERS for b in ("", "é", "tion", "ÿß")]
+    others = ["  a", "a1", "don't", " ª", " \u0130x", "", " ", "a\n", "<|endoftext|>"]
+    texts = [*others[:4], *words, *others[4:]]
+    expected = [np.array(ids.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    whole, seen = ids.encoded_whole, []
+    monkeypatch.setattr(ids, "encoded_whole", lambda texts: seen.extend(texts) or whole(texts))
+    assert ids.encoded(texts) == expected
+    assert seen == others
+
+
 def test_second_fit_improves_a_greedy_bin():
     counts = np.zeros(11, int)
     counts[[6, 3, 2]] = [1, 1, 2]  # greedy fills 6 + 3; 6 + 2 + 2 is full
