@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hurstlab.operators import series
 from hurstlab.operators.selection import medians
 from hurstlab.operators.series import reading_parts, scan_series
+from hurstlab.plans.series_jobs import lateness
 from hurstlab.sources.profiles import read_profile_csv, valid_profiles
 from hurstlab.sources.uploads import parse_uploads
 
@@ -80,6 +81,15 @@ def test_tasks_do_not_grow_with_the_table(spark, monkeypatch):
     assert blocked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2500
 
 
+def test_tasks_that_find_late_readings_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 500)
+    landed = F.when(F.col("id") % 4 == 0, 7200).otherwise(60)
+    rows = hot(spark, "series_id").select("series_id", F.col("id").alias("sample_id"), F.timestamp_seconds("id").alias("ts"), F.timestamp_seconds(F.col("id") + landed).alias("ingested_at"))
+    found = lateness(rows.unionAll(rows.where("sample_id < 1000")))
+    assert found.agg(F.count("late"), F.sum("late")).first() == (40000, 10000)
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2500
+
+
 def test_medians_equal_sorting(spark):
     r = np.random.default_rng(4)
     groups = {"a": r.normal(size=501), "b": r.normal(size=40), None: np.repeat([0.5, 0.25], [3, 3]), "c": [1.5], "d": [-0.1, -0.1, 7.0, 8.0]}
