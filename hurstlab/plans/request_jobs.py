@@ -30,8 +30,8 @@ from hurstlab.params import (
     DEFAULT_SCALE_MIN,
 )
 from hurstlab.plans.series_jobs import SERIES_KEY, readings
-from hurstlab.operators.segments import assign_segments, segment_moments
-from hurstlab.operators.series import BLOCK, SeriesScan, reading_parts, scan_series
+from hurstlab.operators.segments import SEGMENTS_TOGETHER, assign_segments, block_segment_moments, segment_moments
+from hurstlab.operators.series import BLOCK, SeriesScan, dealt, reading_parts, scan_series
 from hurstlab.sources.tables import output_dir, read_table, written
 
 # Effective parameter columns of a request, their types and defaults.
@@ -129,12 +129,13 @@ def parameter_table(param_sets: DataFrame) -> KeyedParams:
     return KeyedParams(table, tuple(keys))
 
 
-def requested_moments(scan: SeriesScan, wanted: DataFrame) -> DataFrame:
+def requested_moments(scan: SeriesScan, wanted: DataFrame, parts: int | None = None) -> DataFrame:
     """Segment moments of every (series, parameter set), computed once per series and distinct scale.
 
     ``wanted`` has the series keys, the parameter columns and their ``scales``.
     The scales of a series join at block level (a table of blocks, not readings),
     so the profile keeps its partitioning and a much-requested series stays spread.
+    With ``parts`` the segments are dealt into as many parts, where the parameter sets come to them.
     """
     by_scale = wanted.select(*scan.ikeys, *PARAM_COLUMNS, F.posexplode("scales").alias("scale_idx", "scale"))
     scales = by_scale.groupBy(*scan.ikeys).agg(F.array_sort(F.collect_set("scale")).alias("scales"))
@@ -143,20 +144,27 @@ def requested_moments(scan: SeriesScan, wanted: DataFrame) -> DataFrame:
     profile = scan.profile().select(*scan.ikeys, BLOCK, "idx", "profile", "n").join(
         block_scales.hint("shuffle_hash"), [*scan.ikeys, BLOCK]
     )
-    moments = segment_moments(assign_segments(profile, scan.ikeys), scan.ikeys)
-    return moments.drop("scale_idx").join(by_scale, [*scan.ikeys, "scale"])
+    if not parts:
+        moments = segment_moments(assign_segments(profile, scan.ikeys), scan.ikeys)
+        return moments.drop("scale_idx").join(by_scale, [*scan.ikeys, "scale"])
+    moments = block_segment_moments(assign_segments(profile, [*scan.ikeys, BLOCK]), scan.ikeys, parts)
+    last_run = F.expr(f"n div scale div {SEGMENTS_TOGETHER}")
+    by_run = by_scale.join(scan.stats.select(*scan.ikeys, "n"), scan.ikeys).withColumn("_run", F.explode(F.sequence(F.lit(0).cast("long"), last_run))).drop("n")
+    place = [*scan.ikeys, "scale", "_run"]
+    return moments.drop("scale_idx").join(dealt(by_run, parts, place).hint("shuffle_hash"), place).drop("_run")
 
 
 def requested_analysis_plan(param_sets: DataFrame, params: KeyedParams, samples: DataFrame) -> Analysis:
     """The analysis of every (series, parameter set) of ``param_sets``."""
-    scan = scan_series(samples, SERIES_KEY, "seq", "value", dedup_on=["sample_id"], parts=reading_parts(samples))
+    parts = reading_parts(samples)
+    scan = scan_series(samples, SERIES_KEY, "seq", "value", dedup_on=["sample_id"], parts=parts)
     flag = null_flag(SERIES_KEY)
     if flag in scan.ikeys:
         param_sets = param_sets.withColumn(flag, F.lit(False))
     stats = scan.stats.join(param_sets, scan.ikeys)
     a = Analysis([*scan.keys, *PARAM_COLUMNS], [*scan.ikeys, *PARAM_COLUMNS], params, stats, None)
     a.__dict__["moments"] = requested_moments(
-        scan, param_sets.join(params.df.select(*PARAM_COLUMNS, "scales"), list(PARAM_COLUMNS))
+        scan, param_sets.join(params.df.select(*PARAM_COLUMNS, "scales"), list(PARAM_COLUMNS)), parts
     )
     return a
 

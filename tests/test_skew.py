@@ -5,9 +5,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hurstlab.operators import series
+from hurstlab.operators import segments, series
+from hurstlab.operators.analysis import analyze
 from hurstlab.operators.selection import medians
 from hurstlab.operators.series import reading_parts, scan_series
+from hurstlab.params import AnalysisParams
+from hurstlab.plans.request_jobs import PARAM_DEFAULTS, parameter_table, requested_analysis_plan
 from hurstlab.plans.series_jobs import lateness
 from hurstlab.sources.profiles import read_profile_csv, valid_profiles
 from hurstlab.sources.uploads import parse_uploads
@@ -81,6 +84,48 @@ def test_tasks_do_not_grow_with_the_table(spark, monkeypatch):
     assert blocked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2500
 
 
+SHORT = AnalysisParams(scale_min=4, scale_max=64, scale_count=5, reg_param=0.0)
+
+
+def test_tasks_that_measure_segments_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(segments, "SEGMENTS_TOGETHER", 64)
+    rows = hot(spark, "series_id").withColumnRenamed("id", "seq")
+    moments = analyze(rows, params=SHORT, rows_per_block=100, parts=80).moments
+    tasks = moments.groupBy(F.spark_partition_id()).count().agg(F.count("count"), F.max("count"), F.sum("count")).first()
+    assert tasks[0] > 60 and tasks[1] < tasks[2] / 15
+
+
+def test_segments_over_several_blocks_equal_those_measured_whole(spark):
+    # Series 2 stands still for a while, off its mean of 0; blocks of ten readings cut most segments.
+    rows = spark.range(3000).select(F.expr("id % 3").alias("series_id"), "id", F.expr("if(id % 3 = 2, if(id < 30, 0.1, if(id < 2970, 0, -0.1)), sin(id * id) + id % 3)").alias("value"))
+    rows = rows.withColumnRenamed("id", "seq")
+    whole, cut = (analyze(rows, params=SHORT, rows_per_block=10, parts=parts) for parts in (None, 12))
+    order = ["series_id", "scale_idx", "segment"]
+    a, b = (x.moments.orderBy(*order).select(*order, "_cnt", "_mean", "_var", "_cov").toPandas() for x in (whole, cut))
+    assert len(a) == len(b) and (a[order] == b[order]).all(axis=None)
+    np.testing.assert_allclose(b, a, rtol=1e-11, atol=1e-12)
+    assert ((a["_var"] == 0) == (b["_var"] == 0)).all() and (b["_var"] == 0).sum() > 100
+
+
+def test_requests_find_their_segments_in_every_part(spark):
+    rows = hot(spark, "series_id").withColumnRenamed("id", "seq").withColumn("sample_id", F.col("seq"))
+    own = {"scale_min": 4, "scale_max": 64, "scale_count": 5}
+    wanted = spark.createDataFrame([(1, 0.0), (1, 0.5), (20, 0.5)], "series_id long, reg_param double")
+    wanted = wanted.select("series_id", *[F.col(k) if k == "reg_param" else F.lit(own.get(k, v)).cast(t).alias(k) for k, (t, v) in PARAM_DEFAULTS.items()])
+
+    def found(parts):
+        with pytest.MonkeyPatch.context() as m:
+            m.setattr("hurstlab.plans.request_jobs.reading_parts", lambda df: parts)
+            m.setattr(segments, "SEGMENTS_TOGETHER", 64)
+            m.setattr("hurstlab.plans.request_jobs.SEGMENTS_TOGETHER", 64)
+            a = requested_analysis_plan(wanted, parameter_table(wanted), rows.withColumn("series_id", F.col("series_id").cast("long")))
+            return a.results.orderBy("series_id", "reg_param").select("series_id", "reg_param", "n", "hurst", "r2", "width").toPandas()
+
+    whole, cut = found(None), found(20)
+    assert len(cut) == 3 and cut["hurst"].notna().all()
+    np.testing.assert_allclose(cut, whole, rtol=1e-9)
+
+
 def test_tasks_that_find_late_readings_do_not_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_TASK", 500)
     landed = F.when(F.col("id") % 4 == 0, 7200).otherwise(60)
