@@ -84,6 +84,14 @@ def test_tasks_do_not_grow_with_the_table(spark, monkeypatch):
     assert blocked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2500
 
 
+def test_readings_of_many_series_are_not_sorted_to_be_cut_into_blocks(spark, no_broadcast):
+    rows = hot(spark, "series_id").withColumnRenamed("id", "seq")
+    blocked = scan_series(rows, "series_id", "seq", parts=40).blocked
+    assert len(blocked.collect()) == 40000
+    plan = blocked._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin(skew=true)" in plan and "SortMergeJoin" not in plan
+
+
 SHORT = AnalysisParams(scale_min=4, scale_max=64, scale_count=5, reg_param=0.0)
 
 
