@@ -6,8 +6,10 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from test_rolling import dfa_hurst
 
+from hurstlab.operators.analysis import analyze
 from hurstlab.operators.regimes import steady_regimes
 from hurstlab.plans import evidence_jobs as jobs
 from hurstlab.plans.series_jobs import analyze_series, hurst_exponent
@@ -128,6 +130,13 @@ def test_confidence(spark, fleet):
     assert got[6].hurst is not None and all(got[i].hurst_se is None for i in (3, 4, 5, 6, 7))
 
 
+def test_a_task_adds_up_redraws_of_few_series(spark):
+    rows = spark.range(40 * 2048).select(F.expr("id % 40").alias("series_id"), F.expr("id div 40").alias("seq"), F.rand(3).alias("value"))
+    redraws = jobs.redrawn_stretches(analyze(rows, parts=40))
+    tasks = redraws.groupBy(F.spark_partition_id()).agg(F.countDistinct("series_id").alias("series"), F.count("r").alias("draws"))
+    assert tasks.agg(F.max("series") <= 10, F.sum("draws")).first() == (True, 40 * 2 * jobs.RESAMPLINGS)
+
+
 def test_even_times(spark, fleet):
     folder, values, table = fleet
     got, as_read = rows_of(jobs.uniform_time_analysis(spark, folder)), rows_of(analyze_series(spark, folder))
