requested_analysis: keep segments in their parts when requests join them

Symptom: requested_analysis spilled while it gathered the segments of each request: 135 MB on disk for 10 million readings (158 MB of Parquet) with a 2 GB heap and 6 cores.
Evidence: The requests' flag for NULL series was a literal. Spark dropped it from the join keys, shuffled all segments a second time and merged them into 9 large tasks instead of 20; readings were shuffled once more than needed for the same reason.
Fix: Readings without a series, which no request can name, are left out first. The series key then cannot be NULL and needs no flag, so the join uses the parts that the segments already lie in.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2573 -> 1961 s, shuffle 6.71 -> 4.61 GB, spill 0.45 -> 0.00 GB, read 1.52 -> 1.09 GB, longest task 76 -> 74 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11797 -> 9594 s, shuffle 40.12 -> 27.50 GB, spill 3.20 -> 0.00 GB, read 9.16 -> 6.53 GB, longest task 98 -> 101 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 2142 -> 1577 s, shuffle 6.13 -> 4.21 GB, spill 0.39 -> 0.00 GB, read 1.51 -> 1.08 GB, longest task 57 -> 51 s, peak JVM execution memory of a task 260 -> 252 MB.

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from hurstlab.functions.columns import round_doubles
 from hurstlab.functions.grids import q_grid_column, scale_grid_column
-from hurstlab.functions.keys import null_flag
 from hurstlab.functions.paramcols import KeyedParams
 from hurstlab.operators.analysis import RESULT_COLUMNS, Analysis
 from hurstlab.params import (
@@ -157,10 +156,10 @@ def requested_moments(scan: SeriesScan, wanted: DataFrame, parts: int | None = N
 def requested_analysis_plan(param_sets: DataFrame, params: KeyedParams, samples: DataFrame) -> Analysis:
     """The analysis of every (series, parameter set) of ``param_sets``."""
     parts = reading_parts(samples)
-    scan = scan_series(samples, SERIES_KEY, "seq", "value", dedup_on=["sample_id"], parts=parts)
-    flag = null_flag(SERIES_KEY)
-    if flag in scan.ikeys:
-        param_sets = param_sets.withColumn(flag, F.lit(False))
+    # Requests name a series.  A key that cannot be NULL needs no flag, which Spark would drop from some join keys only
+    # and then deal the segments out again, in as few parts as other shuffles have.
+    named = samples.where(F.col(SERIES_KEY).isNotNull()).withColumn(SERIES_KEY, F.coalesce(SERIES_KEY, F.lit(0)))
+    scan = scan_series(named, SERIES_KEY, "seq", "value", dedup_on=["sample_id"], parts=parts)
     stats = scan.stats.join(param_sets, scan.ikeys)
     a = Analysis([*scan.keys, *PARAM_COLUMNS], [*scan.ikeys, *PARAM_COLUMNS], params, stats, None)
     a.__dict__["moments"] = requested_moments(

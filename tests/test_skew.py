@@ -115,11 +115,16 @@ def test_segments_over_several_blocks_equal_those_measured_whole(spark):
     assert ((a["_var"] == 0) == (b["_var"] == 0)).all() and (b["_var"] == 0).sum() > 100
 
 
+def wanted_analyses(spark, rows):
+    """Parameter sets on short scales from (series_id, reg_param)."""
+    own = {"scale_min": 4, "scale_max": 64, "scale_count": 5}
+    wanted = spark.createDataFrame(rows, "series_id long, reg_param double")
+    return wanted.select("series_id", *[F.col(k) if k == "reg_param" else F.lit(own.get(k, v)).cast(t).alias(k) for k, (t, v) in PARAM_DEFAULTS.items()])
+
+
 def test_requests_find_their_segments_in_every_part(spark):
     rows = hot(spark, "series_id").withColumnRenamed("id", "seq").withColumn("sample_id", F.col("seq"))
-    own = {"scale_min": 4, "scale_max": 64, "scale_count": 5}
-    wanted = spark.createDataFrame([(1, 0.0), (1, 0.5), (20, 0.5)], "series_id long, reg_param double")
-    wanted = wanted.select("series_id", *[F.col(k) if k == "reg_param" else F.lit(own.get(k, v)).cast(t).alias(k) for k, (t, v) in PARAM_DEFAULTS.items()])
+    wanted = wanted_analyses(spark, [(1, 0.0), (1, 0.5), (20, 0.5)])
 
     def found(parts):
         with pytest.MonkeyPatch.context() as m:
@@ -134,6 +139,18 @@ def test_requests_find_their_segments_in_every_part(spark):
     np.testing.assert_allclose(cut, whole, rtol=1e-9)
 
 
+def test_requests_leave_segments_in_their_parts(spark, monkeypatch):
+    # Readings without a series belong to no request, not even to one for series 0.
+    rows = hot(spark, "series_id").select(F.expr("if(series_id = 20, null, cast(series_id as bigint))").alias("series_id"), F.col("id").alias("seq"), "value", F.col("id").alias("sample_id"))
+    monkeypatch.setattr("hurstlab.plans.request_jobs.reading_parts", lambda df: 40)
+    monkeypatch.setattr(segments, "SEGMENTS_TOGETHER", 64)
+    monkeypatch.setattr("hurstlab.plans.request_jobs.SEGMENTS_TOGETHER", 64)
+    wanted = wanted_analyses(spark, [(1, 0.0), (1, 0.5), (0, 0.5), (30, 0.5)])
+    a = requested_analysis_plan(wanted, parameter_table(wanted), rows)
+    assert a.moments.select(F.spark_partition_id()).distinct().count() > 20
+    assert {(r.series_id, r.reg_param, r.n) for r in a.out("results").collect()} == {(1, 0.0, 36000), (1, 0.5, 36000), (30, 0.5, 400)}
+
+
 def test_tasks_that_find_late_readings_do_not_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_TASK", 500)
     landed = F.when(F.col("id") % 4 == 0, 7200).otherwise(60)
