uniform_time_analysis: make the evenly spaced values once

Symptom: uniform_time_analysis shuffled several times what it read: 803 MB written and 1,252 MB read for 5 million readings (90 MB of Parquet).
Evidence: The interpolation ran twice, the second time only to count its values per series, over shuffles of the readings with other columns that could not be shared. The lengths of the series came from further shuffles and totals of their own.
Fix: An interpolated series has as many values as readings, so scan_series now takes known lengths instead of counting. Lengths and interpolation ask for the same totals of blocks, which Spark then computes once. Nothing new is broadcast.
Effect: at 1 GB of input CPU 2047 -> 1579 s, shuffle 7.38 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.85 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 10892 -> 8180 s, shuffle 44.19 -> 30.66 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 5.09 GB, longest task 92 -> 91 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1990 -> 1589 s, shuffle 7.03 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.84 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -228,6 +228,7 @@ def scan_series(
     max_blocks: int = MAX_BLOCKS_PER_SERIES,
     split_rounds: int = 0,
     parts: int | None = None,
+    lengths: DataFrame | None = None,
 ) -> SeriesScan:
     """Partition readings of keyed series into blocks (see the module docstring).
 
@@ -238,17 +239,21 @@ def scan_series(
     Blocks are equal spans of ``order_by``.  Where its values are clustered, as when one lies far off, most
     readings may fall into one span: up to two ``split_rounds`` cut each overfull block again, by its own range.
     ``parts`` is the number of parts that the blocks are dealt into (:func:`reading_parts`).
+    Where ``order_by`` is known to run 0 .. n-1, ``lengths`` (``keys, n``) spares the pass over ``df`` that finds its range.
     """
     keys = key_list(keys)
     extra = [c for c in (dedup_on or []) if c not in (*keys, order_by, value)]
     base = df.select(*keys, order_by, value, *extra)
     base, ikeys = encode_keys(base, keys)
 
-    pre = base.groupBy(*ikeys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(order_by).alias("_lo"),
-        F.max(order_by).alias("_hi"),
-    )
+    if lengths is None:
+        pre = base.groupBy(*ikeys).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min(order_by).alias("_lo"),
+            F.max(order_by).alias("_hi"),
+        )
+    else:
+        pre = encode_keys(lengths, keys)[0].select(*ikeys, F.col("n").alias("_rows"), F.lit(0).alias("_lo"), (F.col("n") - 1).alias("_hi"))
     nblocks = F.least(
         F.greatest(F.ceil(F.col("_rows") / F.lit(rows_per_block)), F.lit(1)), F.lit(max_blocks)
     )

@@ -147,11 +147,14 @@ def uniform_time_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = reading_parts(timed)
     scan = scan_series(timed, SERIES_KEY, "micros", "value", dedup_on=["sample_id"], parts=parts)
     even = decode_keys(evenly_spaced(scan), scan.keys)
-    found = analyze(even, SERIES_KEY, "idx", "value", parts=parts).results.drop("n", "n_scales")
+    # An interpolated series has as many values as readings, so it need not be made once more to be counted.
+    lengths = decode_keys(scan.stats.where("n_bad = 0").select(*scan.ikeys, "n"), scan.keys)
+    found = analyze(even, SERIES_KEY, "idx", "value", parts=parts, lengths=lengths).results.drop("n", "n_scales")
     varied = scan.blocked.groupBy(*scan.ikeys).agg((F.min("value") < F.max("value")).alias("_varied"))
-    base = series_base(scan.stats, scan.ikeys, DEFAULT_PARAMS).drop("_good")
+    # Without the mean this needs the same totals of blocks as the interpolation does, and Spark makes them once for both.
+    base = series_base(scan.stats.drop("mean"), scan.ikeys, DEFAULT_PARAMS)
     out = base.join(found, scan.ikeys, "left").join(varied, scan.ikeys)
-    estimates = [F.when(F.col("_varied"), F.col(c)).alias(c) for c in RESULT_COLUMNS[2:]]
+    estimates = [F.when(F.col("_good") & F.col("_varied"), F.col(c)).alias(c) for c in RESULT_COLUMNS[2:]]
     return decode_keys(out.select(*scan.ikeys, "n", "n_scales", *estimates), scan.keys)
 
 

@@ -150,6 +150,27 @@ def test_even_times(spark, fleet):
     assert all(got[i].n == len(values[i]) and got[i].hurst is None and got[i].width is None for i in (3, 4, 5, 7))
 
 
+def test_readings_without_a_time_count_but_make_no_point(spark, fleet, tmp_path):
+    own = fleet[2].query("series_id == 2")
+    timeless = own.head(40).assign(sample_id=-own.sample_id.head(40), ts=pd.Series(pd.NaT, own.index[:40], own.ts.dtype))
+    pd.concat([own, timeless]).to_parquet(tmp_path / "samples.parquet", index=False, coerce_timestamps="us")
+    times = (own.ts - START).dt.total_seconds()
+    points = own.value.groupby(times).mean()
+    even = np.interp(np.linspace(times.min(), times.max(), len(own) + 40), points.index, points.to_numpy())
+    got = rows_of(jobs.uniform_time_analysis(spark, str(tmp_path)))[2]
+    assert got.n == len(own) + 40 and got.hurst == pytest.approx(dfa_hurst(even)[0], abs=1e-7)
+
+
+def test_even_values_are_not_made_again_to_be_counted(spark, fleet):
+    # Without adaptive execution the plan shows before the run which shuffles are shared.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = jobs.uniform_time_analysis(spark, fleet[0])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") <= 4
+
+
 def test_known_exponents_are_recovered(spark, data_root):
     rows = jobs.estimator_calibration(spark, f"{data_root}/sf0.1").collect()
     assert sum(r.n_runs for r in rows) == spark.read.parquet(f"{data_root}/sf0.1/calibration_runs.parquet").count()
