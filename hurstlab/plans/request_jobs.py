latest_result_per_series: carry a number instead of ten parameters on every segment

Symptom: latest_result_per_series, which runs requested_analysis, still spilled 16 MB to disk for 10 million readings with a 2 GB heap and 6 cores.
Evidence: Event log: the spill came from the step that gathers the segments of each request. It sorts its rows, and each row held the ten parameter columns twice, as key and as value.
Fix: Each distinct parameter set gets a number, which stands for it until the results are done. Results and written tables keep their columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2399 -> 2057 s, shuffle 6.71 -> 4.61 GB, spill 0.45 -> 0.00 GB, read 1.53 -> 1.09 GB, longest task 72 -> 72 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11920 -> 9784 s, shuffle 40.12 -> 27.51 GB, spill 3.20 -> 0.00 GB, read 9.16 -> 6.53 GB, longest task 104 -> 102 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 2122 -> 1664 s, shuffle 6.13 -> 4.21 GB, spill 0.39 -> 0.00 GB, read 1.51 -> 1.08 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 260 -> 252 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hurstlab.functions.columns import round_doubles
@@ -47,6 +47,8 @@ PARAM_DEFAULTS = {
     "intercept": ("boolean", DEFAULT_INTERCEPT),
 }
 PARAM_COLUMNS = tuple(PARAM_DEFAULTS)
+# The number that stands for a parameter set while segments are measured: its columns would fill most of a segment's row.
+PARAM_SET = "_set"
 RESULT_TABLE_COLUMNS = ("series_id", "request_id", "requested_at", *RESULT_COLUMNS)
 
 
@@ -131,12 +133,12 @@ def parameter_table(param_sets: DataFrame) -> KeyedParams:
 def requested_moments(scan: SeriesScan, wanted: DataFrame, parts: int | None = None) -> DataFrame:
     """Segment moments of every (series, parameter set), computed once per series and distinct scale.
 
-    ``wanted`` has the series keys, the parameter columns and their ``scales``.
+    ``wanted`` has the series keys, the number of the parameter set and its ``scales``.
     The scales of a series join at block level (a table of blocks, not readings),
     so the profile keeps its partitioning and a much-requested series stays spread.
     With ``parts`` the segments are dealt into as many parts, where the parameter sets come to them.
     """
-    by_scale = wanted.select(*scan.ikeys, *PARAM_COLUMNS, F.posexplode("scales").alias("scale_idx", "scale"))
+    by_scale = wanted.select(*scan.ikeys, PARAM_SET, F.posexplode("scales").alias("scale_idx", "scale"))
     scales = by_scale.groupBy(*scan.ikeys).agg(F.array_sort(F.collect_set("scale")).alias("scales"))
     good_blocks = scan.blocks.where((F.col("n_bad") == 0) & F.col("mean").isNotNull())
     block_scales = good_blocks.select(*scan.ikeys, BLOCK).join(scales, scan.ikeys)
@@ -160,11 +162,12 @@ def requested_analysis_plan(param_sets: DataFrame, params: KeyedParams, samples:
     # and then deal the segments out again, in as few parts as other shuffles have.
     named = samples.where(F.col(SERIES_KEY).isNotNull()).withColumn(SERIES_KEY, F.coalesce(SERIES_KEY, F.lit(0)))
     scan = scan_series(named, SERIES_KEY, "seq", "value", dedup_on=["sample_id"], parts=parts)
-    stats = scan.stats.join(param_sets, scan.ikeys)
-    a = Analysis([*scan.keys, *PARAM_COLUMNS], [*scan.ikeys, *PARAM_COLUMNS], params, stats, None)
-    a.__dict__["moments"] = requested_moments(
-        scan, param_sets.join(params.df.select(*PARAM_COLUMNS, "scales"), list(PARAM_COLUMNS)), parts
-    )
+    sets = params.df.withColumn(PARAM_SET, F.row_number().over(Window.orderBy(*PARAM_COLUMNS)))
+    wanted = param_sets.join(sets, list(PARAM_COLUMNS)).select(SERIES_KEY, PARAM_SET, "scales")
+    stats = scan.stats.join(wanted.drop("scales"), scan.ikeys)
+    a = Analysis([*scan.keys, PARAM_SET], [*scan.ikeys, PARAM_SET], KeyedParams(sets, (PARAM_SET,)), stats, None)
+    a.__dict__["moments"] = requested_moments(scan, wanted, parts)
+    a.__dict__["results"] = a.results.join(sets.select(PARAM_SET, *PARAM_COLUMNS), PARAM_SET).drop(PARAM_SET)
     return a
 
 

@@ -151,6 +151,13 @@ def test_requests_leave_segments_in_their_parts(spark, monkeypatch):
     assert {(r.series_id, r.reg_param, r.n) for r in a.out("results").collect()} == {(1, 0.0, 36000), (1, 0.5, 36000), (30, 0.5, 400)}
 
 
+def test_segments_do_not_carry_the_parameters_of_their_requests(spark):
+    rows = hot(spark, "series_id").withColumnRenamed("id", "seq").withColumn("sample_id", F.col("seq"))
+    wanted = wanted_analyses(spark, [(1, 0.0), (1, 0.5)])
+    a = requested_analysis_plan(wanted, parameter_table(wanted), rows)
+    assert not {*PARAM_DEFAULTS} & {*a.rms.columns} and {*PARAM_DEFAULTS} <= {*a.results.columns}
+
+
 def test_tasks_that_find_late_readings_do_not_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_TASK", 500)
     landed = F.when(F.col("id") % 4 == 0, 7200).otherwise(60)
